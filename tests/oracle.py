@@ -24,34 +24,28 @@ def duck(tables: str, sql: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None:
+    import datetime as _dt
+
+    import numpy as np
+
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
+        return None if math.isnan(v) else round(v, 6)
     if isinstance(v, pd.Timestamp):
-        if v is pd.NaT:
-            return None
-        v = v.tz_convert(None) if v.tzinfo is not None else v
-        return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "tolist"):
-        return tuple(v.tolist())
+        v = v.to_pydatetime()
+    if isinstance(v, _dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, np.ndarray):
+        return tuple(_norm_value(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
-        return tuple(v)
+        return tuple(_norm_value(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted(v.items()))
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None) if v.utcoffset() is None else (v - v.utcoffset()).replace(tzinfo=None)
-    if isinstance(v, bool):
-        return v
-    try:
-        import numpy as np
-
-        if isinstance(v, np.generic):
-            return _norm_value(v.item())
-    except ImportError:
-        pass
+        return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
     return v
 
 
