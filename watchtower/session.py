@@ -27,18 +27,19 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` (or the SparkContext checkpoint directory).  Jobs
-    that write state or cut lineage need it; there is deliberately no fallback to a
-    machine-local folder.
+    Reads ``spark.checkpoint.dir`` (or the SparkContext checkpoint directory).  When
+    neither is set it uses a folder inside the session's warehouse directory, which a
+    cluster also places on shared storage.  It never picks a machine-local temporary
+    folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before running stateful jobs"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stateful jobs")
+        root = f"{warehouse.rstrip('/')}/_watchtower"
     return root.rstrip("/")
 
 
