@@ -40,6 +40,8 @@ def _norm_value(v):
         if v.tzinfo is not None:
             v = v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, _dt.date):
+        return _dt.datetime(v.year, v.month, v.day)
     if isinstance(v, np.ndarray):
         return tuple(_norm_value(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):

@@ -80,12 +80,14 @@ def running(
     order: Sequence[str] = ORDER,
     ts: str = "ts",
     bucket_s: int = DEFAULT_BUCKET_S,
+    inclusive: bool = True,
 ) -> DataFrame:
     """Add running aggregates per ``by`` over rows up to and including each row.
 
     ``aggs`` maps an output name to ``(op, column)`` with op one of sum, max, min, any,
     all.  Nulls are skipped as in SQL aggregates.  ``order`` must start with the
-    timestamp column ``ts`` and be a total order within a key.
+    timestamp column ``ts`` and be a total order within a key.  With
+    ``inclusive=False`` each row sees only the rows strictly before it.
     """
     by = list(by)
     bkt = "_rb"
@@ -93,7 +95,9 @@ def running(
     for name, (_, expr) in aggs.items():
         base = base.withColumn(f"_rv_{name}", expr)
 
-    local_w = Window.partitionBy(*by, bkt).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local_w = Window.partitionBy(*by, bkt).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if inclusive else -1
+    )
     local = base
     for name, (op, _) in aggs.items():
         local = local.withColumn(f"_rl_{name}", _AGG[op](F.col(f"_rv_{name}")).over(local_w))
