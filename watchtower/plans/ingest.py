@@ -25,10 +25,11 @@ BODY_COLUMNS = [n for n, _ in EVENT_BODY_FIELDS]
 def json_event_ingest(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Decode raw JSON event bodies; append valid events to the events table and the rest,
     with their reason, to a rejects table.  Returns the accepted events as stored."""
-    decoded = decode_event_bodies(read_table(spark, tables, "event_messages"))
+    decoded = decode_event_bodies(read_table(spark, tables, "event_messages")).persist()
     root = out or scratch_path(spark, "event-ingest")
     sinks.append(decoded.where(F.col("reason").isNotNull()).select("msg_offset", "body", "reason"), f"{root}/rejects")
     sinks.append(decoded.where(F.col("reason").isNull()).select("msg_offset", *BODY_COLUMNS), f"{root}/events")
+    decoded.unpersist()
     return sinks.read_back(spark, f"{root}/events").select("msg_offset", *BODY_COLUMNS)
 
 

@@ -41,21 +41,21 @@ def _vtype(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
 
-def _field_problem(v: Column, name: str, kind: str) -> tuple[Column, Column]:
-    """(reason or null, decoded value) for one field of an event body."""
-    t = _vtype(v, f"$.{name}")
+def _field_problem(fv: Column, name: str, kind: str) -> tuple[Column, Column]:
+    """(reason or null, decoded value) for one field of an event body, given as a variant."""
+    t = F.schema_of_variant(fv)
     if kind == "string":
         ok_type = t == "STRING"
-        value = F.try_variant_get(v, f"$.{name}", "string")
+        value = F.try_variant_get(fv, "$", "string")
     elif kind == "int":
         ok_type = t == "BIGINT"
-        value = F.try_variant_get(v, f"$.{name}", "bigint")
+        value = F.try_variant_get(fv, "$", "bigint")
     elif kind == "float":
         ok_type = (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL")
-        value = F.try_variant_get(v, f"$.{name}", "float")
+        value = F.try_variant_get(fv, "$", "float")
     else:
         ok_type = t == "BOOLEAN"
-        value = F.try_variant_get(v, f"$.{name}", "boolean")
+        value = F.try_variant_get(fv, "$", "boolean")
     reason = (
         F.when(t.isNull(), F.lit(f"missing {name}"))
         .when(t == "VOID", F.lit(f"null {name}"))
@@ -76,14 +76,17 @@ def decode_event_bodies(messages: DataFrame) -> DataFrame:
     32-bit range); unknown extra fields are ignored.
     """
     v = F.try_parse_json(F.trim(F.col("body")))
-    m = messages.withColumn("_v", v)
+    # One parse for validity and the top-level type, one that splits the fields out as
+    # variants (field names match exactly; other members are skipped).
+    fields = F.from_json(F.col("body"), "struct<" + ", ".join(f"`{n}`: variant" for n, _ in EVENT_BODY_FIELDS) + ">")
+    m = messages.withColumn("_v", v).withColumn("_f", fields)
     top = F.schema_of_variant(F.col("_v"))
     reason = F.when(F.col("_v").isNull(), F.lit("not valid JSON")).when(
         ~F.coalesce(top.startswith("OBJECT"), F.lit(False)), F.lit("not a JSON object")
     )
     values = []
     for name, kind in EVENT_BODY_FIELDS:
-        r, val = _field_problem(F.col("_v"), name, kind)
+        r, val = _field_problem(F.col("_f").getField(name), name, kind)
         reason = reason.when(r.isNotNull(), r)
         values.append(val.alias(name))
     return m.select("msg_offset", "body", "received_ts", *values, reason.alias("reason"))

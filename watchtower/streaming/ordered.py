@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,36 +56,43 @@ def ordered_by_key(
     state_schema = f"{buffer_schema}, has_carry boolean, {carry_schema}"
     n_carry = len([c for c in carry_schema.split(",") if c.strip()])
 
+    ncols = len(cols)
+
     def fn(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             st = state.get
-            buf = pd.DataFrame({c: list(st[i]) for i, c in enumerate(cols)}, dtype="int64")
-            carry = tuple(st[len(cols) + 1 :]) if st[len(cols)] else None
+            arrays = [np.asarray(st[i], dtype=np.int64) for i in range(ncols)]
+            carry = tuple(st[ncols + 1 :]) if st[ncols] else None
         else:
-            buf = pd.DataFrame({c: pd.Series([], dtype="int64") for c in cols})
+            arrays = [np.empty(0, dtype=np.int64) for _ in range(ncols)]
             carry = None
         wm_us = state.getCurrentWatermarkMs() * 1000
         if not state.hasTimedOut:
-            parts = [buf]
             for pdf in pdfs:
+                keep = pdf["_tu"].to_numpy(dtype=np.int64) >= wm_us
                 if drop is not None:
-                    pdf = pdf[~drop(pdf)]
-                pdf = pdf[pdf["_tu"] >= wm_us]
-                if len(pdf):
-                    parts.append(pdf[cols].astype("int64"))
-            buf = pd.concat(parts, ignore_index=True)
-        ready = buf["_tu"] < wm_us
-        released = buf[ready].sort_values(["_tu", "_off"], kind="mergesort")
-        if distinct is not None:
-            released = released.drop_duplicates(subset=[distinct], keep="first")
-        buf = buf[~ready]
+                    keep &= ~drop(pdf).to_numpy(dtype=bool)
+                if keep.any():
+                    arrays = [np.concatenate([a, pdf[c].to_numpy(dtype=np.int64)[keep]]) for a, c in zip(arrays, cols)]
+        tu = arrays[0]
+        ready = tu < wm_us
+        if ready.any():
+            idx = np.flatnonzero(ready)
+            idx = idx[np.lexsort((arrays[1][idx], tu[idx]))]
+            released = pd.DataFrame({c: a[idx] for c, a in zip(cols, arrays)})
+            if distinct is not None:
+                released = released.drop_duplicates(subset=[distinct], keep="first")
+            arrays = [a[~ready] for a in arrays]
+        else:
+            released = pd.DataFrame({c: np.empty(0, dtype=np.int64) for c in cols})
         out, carry = step(k, carry, released.reset_index(drop=True), wm_us)
-        if len(buf) == 0 and carry is None:
+        left = len(arrays[0])
+        if left == 0 and carry is None:
             state.remove()
         else:
-            values = [buf[c].tolist() for c in cols] + [carry is not None] + list(carry or (None,) * n_carry)
+            values = [a.tolist() for a in arrays] + [carry is not None] + list(carry or (None,) * n_carry)
             state.update(tuple(values))
-            nxt = int(buf["_tu"].min() // 1000) + 1 if len(buf) else (wm_us // 1000) + 3_600_000
+            nxt = int(arrays[0].min() // 1000) + 1 if left else (wm_us // 1000) + 3_600_000
             state.setTimeoutTimestamp(max(nxt, state.getCurrentWatermarkMs() + 1))
         if out is not None and len(out):
             yield out
@@ -101,6 +109,8 @@ def interval_keep_step(interval_us: int, out_cols: Sequence[str]) -> Step:
 
     def step(k, carry, rows, wm_us):
         last = carry[0] if carry else None
+        if rows.empty:
+            return None, (None if last is None or wm_us - last >= interval_us else carry)
         keep = []
         for tu, off in zip(rows["_tu"].tolist(), rows["_off"].tolist()):
             if last is None or tu - last >= interval_us:
@@ -125,6 +135,8 @@ def first_later_step(within_us: int, key_cols: Sequence[str]) -> Step:
     def step(k, carry, rows, wm_us):
         pend_off = list(carry[0]) if carry else []
         pend_tu = list(carry[1]) if carry else []
+        if rows.empty and not pend_tu:
+            return None, None
         pairs = []
         for tu, off, a, b in zip(rows["_tu"], rows["_off"], rows["is_a"], rows["is_b"]):
             if b:
