@@ -56,7 +56,7 @@ def register_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def passthrough(spark: SparkSession, tables: str) -> DataFrame:
     """A rule with no select list: every field of the aws stream, unchanged."""
-    ev = accepted_events(spark, tables).where(F.col("data_source") == "aws")
+    ev = accepted_events(spark, tables, where=F.col("data_source") == "aws")
     return ev.select(*EVENT_COLUMNS)
 
 
@@ -70,7 +70,7 @@ def project(spark: SparkSession, tables: str) -> DataFrame:
 
 def filter_events(spark: SparkSession, tables: str) -> DataFrame:
     """Failed sign-ins of the graph stream."""
-    ev = accepted_events(spark, tables).where(
+    ev = accepted_events(spark, tables, where=
         (F.col("data_source") == "graph") & (F.col("event_type") == "UserLoginFailed")
     )
     return ev.select("ingest_offset", "event_id", "ts", "user_name", "src_ip4")
@@ -85,7 +85,7 @@ COMPOUND_PREDICATE = (
 
 def compound_filter(spark: SparkSession, tables: str) -> DataFrame:
     """Events matching a predicate of comparisons, and/or/not and null tests (SQL null logic)."""
-    ev = accepted_events(spark, tables).where(F.expr(COMPOUND_PREDICATE))
+    ev = accepted_events(spark, tables, where=F.expr(COMPOUND_PREDICATE))
     return ev.select("ingest_offset", "event_id", "ts")
 
 
@@ -116,14 +116,14 @@ TYPED_OUTPUT_SCHEMA = T.StructType(
 
 def typed_output(spark: SparkSession, tables: str) -> DataFrame:
     """A qualys rule's output conformed to a declared record type, bound by name."""
-    ev = accepted_events(spark, tables).where(F.col("data_source") == "qualys")
+    ev = accepted_events(spark, tables, where=F.col("data_source") == "qualys")
     out = ev.select("ts", "dst_ip4", "severity_id", "event_id", "vuln_cvss", "user_name")
     return conform(out, TYPED_OUTPUT_SCHEMA)
 
 
 def map_output(spark: SparkSession, tables: str) -> DataFrame:
     """Each trendmicro event as a name-to-text map, the form handed to signal formatting."""
-    ev = accepted_events(spark, tables).where(F.col("data_source") == "trendmicro")
+    ev = accepted_events(spark, tables, where=F.col("data_source") == "trendmicro")
     names = ["event_id", "dst_ip4", "src_ip4", "user_name", "dst_port", "file_hash_sha256"]
     return ev.select("ingest_offset", field_map({n: F.col(n) for n in names}).alias("fields"))
 
@@ -166,7 +166,7 @@ def union_into(spark: SparkSession, tables: str) -> DataFrame:
 
 def group_passthrough(spark: SparkSession, tables: str) -> DataFrame:
     """A grouped select with no aggregate: one row per event, not per group."""
-    ev = accepted_events(spark, tables).where(F.col("data_source") == "aws")
+    ev = accepted_events(spark, tables, where=F.col("data_source") == "aws")
     return ev.select("ingest_offset", "dst_ip4", "event_type")
 
 
@@ -205,7 +205,7 @@ SIGNAL_FIELDS = ["bytes_out", "dst_ip4", "event_id", "src_ip4", "user_name"]
 
 def signal_format(spark: SparkSession, tables: str) -> DataFrame:
     """Each aws event rendered as the signal text the rule job writes."""
-    ev = accepted_events(spark, tables).where(F.col("data_source") == "aws")
+    ev = accepted_events(spark, tables, where=F.col("data_source") == "aws")
     return ev.select("ingest_offset", signal_text({n: F.col(n) for n in SIGNAL_FIELDS}).alias("signal"))
 
 
@@ -222,7 +222,7 @@ def plus_columns(spark: SparkSession, tables: str) -> DataFrame:
 def register_function(spark: SparkSession, tables: str) -> DataFrame:
     """A rule predicate calling a registered user function: destinations inside 10.20.0.0/16."""
     ensure_cidr_match(spark)
-    ev = accepted_events(spark, tables).where(F.expr("cidr_match(dst_ip4, '10.20.0.0/16')"))
+    ev = accepted_events(spark, tables, where=F.expr("cidr_match(dst_ip4, '10.20.0.0/16')"))
     return ev.select("ingest_offset", "dst_ip4", "ts")
 
 
@@ -231,7 +231,7 @@ FILE_SINK_PREDICATE = "action = 'deny' AND dst_port = 22"
 
 def file_sink(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Write a rule's matches to a folder, replacing earlier runs, and read the folder back."""
-    ev = accepted_events(spark, tables).where(F.expr(FILE_SINK_PREDICATE))
+    ev = accepted_events(spark, tables, where=F.expr(FILE_SINK_PREDICATE))
     matches = ev.select("ingest_offset", "event_id", "ts", "src_ip4", "dst_ip4")
     path = out or scratch_path(spark, "file-sink")
     sinks.write_replacing(matches, path)

@@ -31,7 +31,7 @@ def brute_force_detection(spark: SparkSession, tables: str) -> DataFrame:
     One alert per address per hour: pairs are walked in success order and a pair is
     kept once an hour has passed since the last kept success.
     """
-    ev = accepted_events(spark, tables).where(nonempty(F.col("src_ip4")))
+    ev = accepted_events(spark, tables, where=nonempty(F.col("src_ip4")))
     ev = ev.where(_one_of(FAILED_SIGNINS) | _one_of(SUCCESSFUL_SIGNINS)).select(
         "ingest_offset", "ts", "src_ip4", _one_of(FAILED_SIGNINS).alias("is_fail")
     )
@@ -56,7 +56,7 @@ def brute_force_detection(spark: SparkSession, tables: str) -> DataFrame:
 
 def port_scan_detection(spark: SparkSession, tables: str) -> DataFrame:
     """A source touching 25 or more distinct ports on one host within 60 s, at most one alert per source per hour."""
-    ev = accepted_events(spark, tables).where(nonempty(F.col("src_ip4")) & nonempty(F.col("dst_ip4"))).select(
+    ev = accepted_events(spark, tables, where=nonempty(F.col("src_ip4")) & nonempty(F.col("dst_ip4"))).select(
         "ingest_offset", "ts", "src_ip4", "dst_ip4", "dst_port"
     )
     counted = sliding_distinct(ev, ["src_ip4", "dst_ip4"], 60, "dst_port", "n_ports")
@@ -72,7 +72,7 @@ def exfiltration_detection(spark: SparkSession, tables: str) -> DataFrame:
     The hourly table has one row per active (user, hour), so the per-user window over
     it is small even for the busiest user.
     """
-    ev = accepted_events(spark, tables).where(F.col("data_source").isin("box", "aws")).select(
+    ev = accepted_events(spark, tables, where=F.col("data_source").isin("box", "aws")).select(
         "ts", "bytes_out", user_key(F.col("user_name")).alias("user_key")
     ).where(F.col("user_key").isNotNull())
     hourly = time_batches(ev, ["user_key"], "1 hour", [F.sum(F.col("bytes_out").cast("long")).alias("_out")])
@@ -88,7 +88,7 @@ def exfiltration_detection(spark: SparkSession, tables: str) -> DataFrame:
 
 def critical_asset_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """Suspicious or severe events against critical or high-value hosts, one alert per host per hour."""
-    ev = accepted_events(spark, tables).where(
+    ev = accepted_events(spark, tables, where=
         F.col("is_suspicious") | (F.col("severity_id") >= 8)
     ).select("ingest_offset", "ts", "dst_ip4")
     assets = current_assets(spark, tables).where(F.lower("criticality").isin("critical", "high")).select(
@@ -116,7 +116,7 @@ def silent_source_detection(spark: SparkSession, tables: str) -> DataFrame:
     The previous event time per source comes from a bucketed running maximum, so the
     five sources, each a large share of all events, spread over many tasks.
     """
-    ev = accepted_events(spark, tables).where(F.col("data_source").isin(list(SOURCES))).select(
+    ev = accepted_events(spark, tables, where=F.col("data_source").isin(list(SOURCES))).select(
         "ingest_offset", "ts", "data_source"
     )
     r = running(ev, ["data_source"], {"last_seen": ("max", F.col("ts"))}, inclusive=False)

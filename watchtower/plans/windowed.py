@@ -77,7 +77,7 @@ def running_statistics(spark: SparkSession, tables: str) -> DataFrame:
 
 def distinct_count(spark: SparkSession, tables: str) -> DataFrame:
     """Per event, the distinct destination ports its source address touched in the last 60 s."""
-    ev = accepted_events(spark, tables).where(nonempty(F.col("src_ip4"))).select(
+    ev = accepted_events(spark, tables, where=nonempty(F.col("src_ip4"))).select(
         "ingest_offset", "ts", "src_ip4", "dst_port"
     )
     out = sliding_distinct(ev, ["src_ip4"], 60, "dst_port", "n_ports")
@@ -86,7 +86,7 @@ def distinct_count(spark: SparkSession, tables: str) -> DataFrame:
 
 def having_threshold(spark: SparkSession, tables: str) -> DataFrame:
     """Source addresses with at least 20 denied or failed events in a five-minute window."""
-    ev = accepted_events(spark, tables).where(
+    ev = accepted_events(spark, tables, where=
         F.col("action").isin("deny", "failure") & nonempty(F.col("src_ip4"))
     ).select("ts", "src_ip4")
     out = time_batches(ev, ["src_ip4"], "5 minutes", [F.count(F.lit(1)).alias("n")])
@@ -119,7 +119,7 @@ def partition_by_range(spark: SparkSession, tables: str) -> DataFrame:
 
 def length_window(spark: SparkSession, tables: str) -> DataFrame:
     """The last 100 events of each source stream: suspicious events among them, per event."""
-    ev = accepted_events(spark, tables).where(F.col("data_source").isin(list(SOURCES))).select(
+    ev = accepted_events(spark, tables, where=F.col("data_source").isin(list(SOURCES))).select(
         "ingest_offset", "ts", F.col("data_source").alias("stream"), "is_suspicious"
     )
     out = sliding_count(ev, ["stream"], 100, {"n_susp": F.col("is_suspicious").cast("long")})
@@ -128,7 +128,7 @@ def length_window(spark: SparkSession, tables: str) -> DataFrame:
 
 def time_window(spark: SparkSession, tables: str) -> DataFrame:
     """Sliding one-hour window per destination: event count and bytes received, per event."""
-    ev = accepted_events(spark, tables).where(nonempty(F.col("dst_ip4"))).select(
+    ev = accepted_events(spark, tables, where=nonempty(F.col("dst_ip4"))).select(
         "ingest_offset", "ts", "dst_ip4", "bytes_in"
     )
     out = sliding_time(
@@ -142,7 +142,7 @@ def time_window(spark: SparkSession, tables: str) -> DataFrame:
 
 def time_batch_window(spark: SparkSession, tables: str) -> DataFrame:
     """Hopping one-hour windows every 15 minutes per source: count, bytes sent, top severity."""
-    ev = accepted_events(spark, tables).where(F.col("data_source").isin(list(SOURCES))).select(
+    ev = accepted_events(spark, tables, where=F.col("data_source").isin(list(SOURCES))).select(
         "ts", "data_source", "bytes_out", "severity_id"
     )
     out = time_batches(
@@ -161,7 +161,7 @@ def time_batch_window(spark: SparkSession, tables: str) -> DataFrame:
 
 def length_batch_window(spark: SparkSession, tables: str) -> DataFrame:
     """One result per full block of 50 consecutive events from a source address."""
-    ev = accepted_events(spark, tables).where(nonempty(F.col("src_ip4"))).select(
+    ev = accepted_events(spark, tables, where=nonempty(F.col("src_ip4"))).select(
         "ingest_offset", "ts", "src_ip4", "bytes_out"
     )
     out = count_batches(
@@ -189,7 +189,7 @@ def session_window(spark: SparkSession, tables: str) -> DataFrame:
 
 def event_time_order(spark: SparkSession, tables: str) -> DataFrame:
     """Each stream's events numbered in event-time order and in arrival order."""
-    ev = accepted_events(spark, tables).where(F.col("data_source").isin(list(SOURCES))).select(
+    ev = accepted_events(spark, tables, where=F.col("data_source").isin(list(SOURCES))).select(
         "ingest_offset", "ingest_ts", "ts", F.col("data_source").alias("stream")
     )
     ev = running(ev, ["stream"], {"pos": ("sum", F.lit(1).cast("long"))})
@@ -201,7 +201,7 @@ def event_time_order(spark: SparkSession, tables: str) -> DataFrame:
 
 def window_top_k(spark: SparkSession, tables: str) -> DataFrame:
     """For each hour, the five destinations that received the most bytes."""
-    ev = accepted_events(spark, tables).where(nonempty(F.col("dst_ip4"))).select("ts", "dst_ip4", "bytes_out")
+    ev = accepted_events(spark, tables, where=nonempty(F.col("dst_ip4"))).select("ts", "dst_ip4", "bytes_out")
     hourly = time_batches(ev, ["dst_ip4"], "1 hour", [F.sum(F.col("bytes_out").cast("long")).alias("out")])
     hourly = hourly.where(F.col("out").isNotNull())
     ranked = top_k(hourly, ["window_start"], [F.col("out").desc(), F.col("dst_ip4").asc()], 5)
@@ -253,7 +253,7 @@ def register_aggregate(spark: SparkSession, tables: str) -> DataFrame:
     """A user aggregate in a rule: the lower median of bytes sent per source per day."""
     aggregates = AggregateRegistry()
     aggregates.register("lower_median", lower_median)
-    ev = accepted_events(spark, tables).where(F.col("data_source").isin(list(SOURCES))).select(
+    ev = accepted_events(spark, tables, where=F.col("data_source").isin(list(SOURCES))).select(
         "data_source", F.to_date("ts").alias("day"), "bytes_out"
     )
     out = aggregates.apply("lower_median", ev, ["data_source", "day"], "bytes_out")
@@ -262,7 +262,7 @@ def register_aggregate(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_distinct_ports(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct destination ports per source address per hour (HyperLogLog++)."""
-    ev = accepted_events(spark, tables).where(nonempty(F.col("src_ip4")) & F.col("dst_port").isNotNull()).select(
+    ev = accepted_events(spark, tables, where=nonempty(F.col("src_ip4")) & F.col("dst_port").isNotNull()).select(
         "ts", "src_ip4", "dst_port"
     )
     out = time_batches(
@@ -273,7 +273,7 @@ def approx_distinct_ports(spark: SparkSession, tables: str) -> DataFrame:
 
 def bytes_out_percentiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate median, 95th and 99th percentile of bytes sent per source per day."""
-    ev = accepted_events(spark, tables).where(
+    ev = accepted_events(spark, tables, where=
         F.col("data_source").isin(list(SOURCES)) & F.col("bytes_out").isNotNull()
     ).select("data_source", F.to_date("ts").alias("day"), "bytes_out")
     out = ev.groupBy("data_source", "day").agg(

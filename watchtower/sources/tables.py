@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from watchtower.functions.time import epoch_millis_to_ts
@@ -38,18 +38,31 @@ def first_delivery(events: DataFrame, key: str = "event_id", order: str = "inges
     return events.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
-def accepted_events(spark: SparkSession, base: str) -> DataFrame:
+def accepted_events(spark: SparkSession, base: str, where: Column | None = None) -> DataFrame:
     """Events a rule sees: event time parsed, redeliveries dropped.
 
     Rows whose ``event_time`` is not a plain epoch-millisecond integer are left out;
     of the remaining rows sharing ``event_id`` the first delivery (lowest
     ``ingest_offset``) is kept.  ``ts`` holds the event time.  Callers select only the
     columns they need; Catalyst prunes the parquet scan to them.
+
+    With ``where``, only kept events matching it are returned, and the predicate is
+    pushed to the scan: the first delivery of every event id is decided on a narrow
+    (event_id, ingest_offset) projection of all valid rows, and only matching rows
+    carry their other columns through a shuffle.  The join to the winners is keyed on
+    ``event_id`` alone, so it reuses the partitioning of the first-delivery step.
     """
-    events = with_event_ts(read_table(spark, base, "security_events"))
-    return first_delivery(events.where(F.col("ts").isNotNull()))
+    events = with_event_ts(read_table(spark, base, "security_events")).where(F.col("ts").isNotNull())
+    if where is None:
+        return first_delivery(events)
+    winners = first_delivery(events.select("event_id", "ingest_offset")).select(
+        F.col("event_id").alias("_w_id"), F.col("ingest_offset").alias("_w_off")
+    )
+    chosen = events.where(where)
+    same_row = (F.col("ingest_offset") - F.col("_w_off")) == 0
+    return chosen.join(winners, (F.col("event_id") == F.col("_w_id")) & same_row, "inner").drop("_w_id", "_w_off")
 
 
 def source_events(spark: SparkSession, base: str, sources=SOURCES) -> DataFrame:
     """Accepted events of the given sources (exact ``data_source`` match)."""
-    return accepted_events(spark, base).where(F.col("data_source").isin(list(sources)))
+    return accepted_events(spark, base, where=F.col("data_source").isin(list(sources)))
