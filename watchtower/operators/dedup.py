@@ -1,10 +1,16 @@
 """Suppressing repeats: keep an event when at least an interval has passed since the
 last kept event of its key.
 
-The rule depends on the last *kept* event, not the last seen one, so it is a scan in
-event order.  Rows are hash-partitioned by key and sorted within partitions; an Arrow
-batch iterator walks each partition carrying one value per key, so memory stays at one
-batch however large a key is.
+The rule depends on the last *kept* event, not the last seen one, so it is a chain: the
+first event is kept, and each kept event's successor is the first event at least an
+interval later.  Two exact forms are used side by side:
+
+* ordinary keys are hash-partitioned, sorted within partitions and walked by an Arrow
+  batch iterator that carries one value per key, so memory stays at one batch;
+* hot keys (more rows than ``hot_rows``; found with a map-side-combined count, so at
+  most rows / hot_rows of them) follow the chain by pointer doubling: every event
+  gets its successor's position from a bucketed running count, then log2(chain
+  length) self-joins on (key, position) collect the chain.  No task holds a whole key.
 """
 
 from __future__ import annotations
@@ -16,6 +22,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchtower.operators.ordinal import nullsafe_join, running
+from watchtower.session import scratch_path
+
 
 
 def _keep_mask(keys: list[tuple], times: np.ndarray, interval: int, state: dict) -> np.ndarray:
@@ -38,9 +47,69 @@ def keep_after_interval(
     interval_s: int,
     order: Sequence[str] = ("ts", "ingest_offset"),
     ts: str = "ts",
+    hot_rows: int = 2_000_000,
 ) -> DataFrame:
-    """Rows of ``df`` kept by the interval rule, per ``by`` key (null is a key of its own)."""
+    """Rows of ``df`` kept by the interval rule, per ``by`` key (null is a key of its own).
+
+    Keys with more than ``hot_rows`` rows are resolved by pointer doubling, the rest by
+    a sorted scan; both give the same rows.
+    """
     by = list(by)
+    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_dd_n"))
+    hot = counts.where(F.col("_dd_n") > hot_rows).select(*by)
+    if hot.isEmpty():
+        return _scan_keep(df, by, interval_s, order, ts)
+    # At most (rows / hot_rows) keys can be hot, so their list has a proven size bound.
+    hot = F.broadcast(hot)
+    cold = nullsafe_join(df, hot, by, "left_anti")
+    heavy = nullsafe_join(df, hot, by, "left_semi")
+    return _scan_keep(cold, by, interval_s, order, ts).unionByName(_doubling_keep(heavy, by, interval_s, order, ts))
+
+
+def _doubling_keep(
+    df: DataFrame, by: list[str], interval_s: int, order: Sequence[str], ts: str
+) -> DataFrame:
+    """The interval rule by pointer doubling over (key, position)."""
+    spark = df.sparkSession
+    p = running(df, by, {"_pos": ("sum", F.lit(1).cast("long"))}, order=order, ts=ts)
+    # Successor position = 1 + number of the key's events strictly before t + interval.
+    events = p.select(*by, F.col(ts).alias("_at"), F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_src"))
+    probes = p.select(
+        *by, (F.col(ts) + F.make_dt_interval(secs=F.lit(interval_s))).alias("_at"), F.lit(0).alias("_kind"),
+        F.col("_pos").alias("_src"),
+    )
+    scanned = running(events.unionByName(probes), by, {"_before": ("sum", (F.col("_kind") == 1).cast("long"))},
+                      order=("_at", "_kind"), ts="_at")
+    sizes = p.groupBy(*by).agg(F.max("_pos").alias("_size"))
+    jump = nullsafe_join(scanned.where(F.col("_kind") == 0), sizes, by)
+    jump = jump.select(*by, F.col("_src").alias("_pos"),
+                       F.when(F.col("_before") + 1 <= F.col("_size"), F.col("_before") + 1).alias("_nxt"))
+    jump = _materialise(spark, jump, "dedup-jump")
+    reached = _materialise(spark, p.where(F.col("_pos") == 1).select(*by, "_pos"), "dedup-reached")
+    while True:
+        step = nullsafe_join(reached, jump, by + ["_pos"]).where(F.col("_nxt").isNotNull())
+        reached = _materialise(spark, reached.unionByName(step.select(*by, F.col("_nxt").alias("_pos"))), "dedup-reached")
+        further = nullsafe_join(
+            jump, jump.select(*by, F.col("_pos").alias("_nxt"), F.col("_nxt").alias("_nxt2")), by + ["_nxt"], "left"
+        )
+        jump = _materialise(spark, further.select(*by, "_pos", F.col("_nxt2").alias("_nxt")), "dedup-jump")
+        if jump.where(F.col("_nxt").isNotNull()).isEmpty():
+            break
+    kept = nullsafe_join(p, reached, by + ["_pos"], "left_semi")
+    return kept.drop("_pos")
+
+
+def _materialise(spark, df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared checkpoint folder and read it back, cutting lineage."""
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _scan_keep(
+    df: DataFrame, by: list[str], interval_s: int, order: Sequence[str], ts: str
+) -> DataFrame:
+    """The interval rule by a sorted scan per hash partition."""
     tu = "_dd_tu"
     x = df.withColumn(tu, F.unix_micros(F.col(ts)))
     x = x.repartition(*by).sortWithinPartitions(*by, *order)
