@@ -295,8 +295,12 @@ def _step_predicates(events: DataFrame, v: RuleVersion, names: tuple[str, ...])
     return preds, None
 
 
-def _keyed_tags(events, versions, problems, names, extra_cols=lambda v: {}):
-    """Tag events with (rule_id, version, output, key, step flags) for each version."""
+def _keyed_tags(events, versions, problems, names, extra_cols=lambda v: {}, require_any=True):
+    """Tag events with (rule_id, version, output, key, step flags) for each version.
+
+    With ``require_any`` an event is tagged only when one of the named predicates holds;
+    otherwise every visible event of the version is tagged.
+    """
     frames = []
     for chunk in _chunks(versions, RULES_PER_SCAN):
         tags = []
@@ -313,15 +317,30 @@ def _keyed_tags(events, versions, problems, names, extra_cols=lambda v: {}):
                       F.lit(v.output).cast("string").alias("output"), _by_key(by).alias("_key")]
             fields += [p.alias(f"_{n}") for n, p in zip(names, preds)]
             fields += [c.alias(n) for n, c in extra_cols(v).items()]
-            anyp = None
-            for p in preds:
-                anyp = p if anyp is None else anyp | p
-            tags.append(F.when(v.visible(F.col("ts")) & anyp, F.struct(*fields)))
+            cond = v.visible(F.col("ts"))
+            if require_any and preds:
+                anyp = preds[0]
+                for p in preds[1:]:
+                    anyp = anyp | p
+                cond = cond & anyp
+            tags.append(F.when(cond, F.struct(*fields)))
         if tags:
             frames.append(_tag_scan(events, tags, ["ingest_offset", "ts"]))
     return _union(frames)
 
 
+def _groups(versions, key):
+    """Versions grouped by a parameter signature, so each group shares one plan."""
+    out: dict = {}
+    for v in versions:
+        try:
+            k = key(v)
+        except (TypeError, ValueError):
+            k = None
+        out.setdefault(k, []).append(v)
+    return out
+
+
 def _followed_by_matches(events, versions, problems) -> DataFrame | None:
     tagged = _keyed_tags(events, versions, problems, ("s1", "s2"),
                          lambda v: {"_within": F.lit(int(v.params.get("within_s") or 0)).cast("long")})
@@ -354,58 +373,56 @@ def evaluate_followed_by_rules(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _sequence_matches(events, versions, problems) -> DataFrame | None:
-    """s1 immediately followed by s2 among a version's visible events of the same key."""
-    frames = []
-    for v in versions:
-        preds, err = _step_predicates(events, v, ("s1", "s2"))
-        by = v.params.get("by") or []
-        if err or not isinstance(by, list) or any(c not in events.columns for c in by):
-            problems.append((v.rule_id, v.version, err or f"unknown key columns {by}"))
-            continue
-        vis = events.where(v.visible(F.col("ts"))).select(
-            "ingest_offset", "ts", _by_key(by).alias("_key"), preds[0].alias("_s1"), preds[1].alias("_s2")
-        ).where(F.col("_key").isNotNull())
-        p = positions(vis, ["_key"])
-        a = p.where("_s1").select("_key", (F.col("pos") + 1).alias("pos"), F.col("ingest_offset").alias("a_offset"),
-                                  F.col("ts").alias("a_ts"))
-        b = p.where("_s2").select("_key", "pos", F.col("ingest_offset").alias("b_offset"), F.col("ts").alias("ts"))
-        within = int(v.params.get("within_s") or 0)
-        m = a.join(b, ["_key", "pos"]).where(F.unix_micros("ts") - F.unix_micros("a_ts") <= within * 1_000_000)
-        frames.append(m.select(F.lit(v.rule_id).alias("rule_id"), F.lit(v.version).alias("version"),
-                               F.lit(v.output).cast("string").alias("output"), "a_offset", "b_offset", "ts"))
-    return _union(frames)
+    """s1 immediately followed by s2 among a version's visible events of the same key.
+
+    All sequence versions share one tagged scan; adjacency comes from positions per
+    (rule, version, key), computed with the bucketed running count.
+    """
+    tagged = _keyed_tags(events, versions, problems, ("s1", "s2"),
+                         lambda v: {"_within": F.lit(int(v.params.get("within_s") or 0)).cast("long")},
+                         require_any=False)
+    if tagged is None:
+        return None
+    keys = ["rule_id", "version", "_key"]
+    p = positions(tagged.where(F.col("_key").isNotNull()), keys)
+    a = p.where("_s1").select(*keys, "output", "_within", (F.col("pos") + 1).alias("pos"),
+                              F.col("ingest_offset").alias("a_offset"), F.col("ts").alias("a_ts"))
+    b = p.where("_s2").select(*keys, "pos", F.col("ingest_offset").alias("b_offset"), "ts")
+    m = a.join(b, keys + ["pos"]).where(F.unix_micros("ts") - F.unix_micros("a_ts") <= F.col("_within") * 1_000_000)
+    return m.select("rule_id", "version", "output", "a_offset", "b_offset", "ts")
 
 
 def _threshold_matches(events, versions, problems, distinct: bool) -> DataFrame | None:
-    """Events at which a key's count (or distinct count) over the rule's window reaches the minimum."""
+    """Events at which a key's count (or distinct count) over the rule's window reaches the minimum.
+
+    Versions sharing a window width (and, for distinct counts, the counted column)
+    share one tagged scan and one sliding-window pass keyed by (rule, version, key).
+    """
     frames = []
-    for v in versions:
-        by = v.params.get("by") or []
-        window_s = int(v.params.get("window_s") or 0)
-        if v.error or not isinstance(by, list) or any(c not in events.columns for c in by) or window_s <= 0:
-            problems.append((v.rule_id, v.version, v.error or "bad threshold parameters"))
+    sig = (lambda v: (int(v.params["window_s"]), v.params.get("distinct"))) if distinct else (lambda v: int(v.params["window_s"]))
+    for k, group in _groups(versions, sig).items():
+        width = k[0] if distinct else k
+        col = k[1] if distinct else None
+        if width is None or width <= 0 or (distinct and col not in events.columns):
+            problems.extend((v.rule_id, v.version, v.error or "bad threshold parameters") for v in group)
             continue
-        base = events.where(v.visible(F.col("ts")))
+        keys = ["rule_id", "version", "_key"]
         if distinct:
-            col = v.params.get("distinct")
-            if col not in events.columns:
-                problems.append((v.rule_id, v.version, f"unknown column {col}"))
+            extra = lambda v: {"_min": F.lit(int(v.params.get("min_distinct") or 0)).cast("long"),
+                               "_v": F.col(col).cast("string")}
+            tagged = _keyed_tags(events, group, problems, (), extra, require_any=False)
+            if tagged is None:
                 continue
-            rows = base.select("ingest_offset", "ts", _by_key(by).alias("_key"), F.col(col).alias("_v"))
-            rows = rows.where(F.col("_key").isNotNull())
-            scored = sliding_distinct(rows, ["_key"], window_s, "_v", "n")
-            hit = F.col("n") >= int(v.params.get("min_distinct") or 0)
+            scored = sliding_distinct(tagged.where(F.col("_key").isNotNull()), keys, width, "_v", "n")
         else:
-            pred, err = compile_predicate(events, v.params.get("where"))
-            if err:
-                problems.append((v.rule_id, v.version, err))
+            extra = lambda v: {"_min": F.lit(int(v.params.get("min_count") or 0)).cast("long")}
+            tagged = _keyed_tags(events, group, problems, ("where",), extra)
+            if tagged is None:
                 continue
-            rows = base.where(pred).select("ingest_offset", "ts", _by_key(by).alias("_key")).where(F.col("_key").isNotNull())
-            scored = sliding_time(rows, ["_key"], window_s, {"n": ("sum", F.lit(1).cast("long"))})
-            hit = F.col("n") >= int(v.params.get("min_count") or 0)
-        frames.append(scored.where(hit).select(
-            F.lit(v.rule_id).alias("rule_id"), F.lit(v.version).alias("version"),
-            F.lit(v.output).cast("string").alias("output"), F.col("ingest_offset").alias("a_offset"),
+            scored = sliding_time(tagged.where(F.col("_key").isNotNull()), keys, width,
+                                  {"n": ("sum", F.lit(1).cast("long"))})
+        frames.append(scored.where(F.col("n") >= F.col("_min")).select(
+            "rule_id", "version", "output", F.col("ingest_offset").alias("a_offset"),
             F.lit(None).cast("long").alias("b_offset"), "ts"))
     return _union(frames)
 
@@ -425,48 +442,46 @@ def _absent_matches(events, versions, problems, as_of: Column) -> DataFrame | No
 
 
 def _dedup_matches(events, versions, problems) -> DataFrame | None:
+    """Events kept by each deduplicate version; versions sharing an interval share one pass."""
     frames = []
-    for v in versions:
-        by = v.params.get("by") or []
-        interval = int(v.params.get("interval_s") or 0)
-        if v.error or not isinstance(by, list) or any(c not in events.columns for c in by) or interval <= 0:
-            problems.append((v.rule_id, v.version, v.error or "bad deduplicate parameters"))
+    for interval, group in _groups(versions, lambda v: int(v.params["interval_s"])).items():
+        if interval is None or interval <= 0:
+            problems.extend((v.rule_id, v.version, v.error or "bad deduplicate parameters") for v in group)
             continue
-        rows = events.where(v.visible(F.col("ts"))).select("ingest_offset", "ts", _by_key(by).alias("_key"))
-        kept = keep_after_interval(rows, ["_key"], interval)
-        frames.append(kept.select(
-            F.lit(v.rule_id).alias("rule_id"), F.lit(v.version).alias("version"),
-            F.lit(v.output).cast("string").alias("output"), F.col("ingest_offset").alias("a_offset"),
-            F.lit(None).cast("long").alias("b_offset"), "ts"))
+        tagged = _keyed_tags(events, group, problems, (), require_any=False)
+        if tagged is None:
+            continue
+        kept = keep_after_interval(tagged.select("rule_id", "version", "output", "_key", "ingest_offset", "ts"),
+                                   ["rule_id", "version", "_key"], interval)
+        frames.append(kept.select("rule_id", "version", "output", F.col("ingest_offset").alias("a_offset"),
+                                  F.lit(None).cast("long").alias("b_offset"), "ts"))
     return _union(frames)
 
 
 def _window_join_matches(events, versions, problems) -> DataFrame | None:
-    """Pairs of left and right events on equal keys, each within the other side's time window."""
+    """Pairs of left and right events on equal keys, each within the other side's window.
+
+    Versions sharing their two window widths share one tagged scan and one interval
+    join keyed by (rule, version, key).
+    """
     frames = []
-    for v in versions:
-        on = v.params.get("on") or []
-        if v.error or not isinstance(on, list) or not on or any(c not in events.columns for c in on):
-            problems.append((v.rule_id, v.version, v.error or f"bad join keys {on}"))
+    sig = lambda v: (int(v.params["left_window_s"]), int(v.params["right_window_s"]))
+    for k, group in _groups(versions, sig).items():
+        if k is None:
+            problems.extend((v.rule_id, v.version, v.error or "bad window_join parameters") for v in group)
             continue
-        lp, e1 = compile_predicate(events, v.params.get("left"))
-        rp, e2 = compile_predicate(events, v.params.get("right"))
-        if e1 or e2:
-            problems.append((v.rule_id, v.version, e1 or e2))
+        lw, rw = k
+        tagged = _keyed_tags(events, group, problems, ("left", "right"))
+        if tagged is None:
             continue
-        lw, rw = int(v.params.get("left_window_s") or 0), int(v.params.get("right_window_s") or 0)
-        vis = events.where(v.visible(F.col("ts")))
-        left = vis.where(lp).select(_by_key(on).alias("_key"), F.col("ingest_offset").alias("a_offset"),
-                                    F.col("ts").alias("a_ts")).where(F.col("_key").isNotNull())
-        right = vis.where(rp).select(_by_key(on).alias("_key"), F.col("ingest_offset").alias("b_offset"),
-                                     F.col("ts").alias("b_ts")).where(F.col("_key").isNotNull())
-        pairs = interval_join(left, right, ["_key"], -rw, lw, "a_ts", "b_ts",
-                              lower_inclusive=False, upper_inclusive=False,
+        tagged = tagged.where(F.col("_key").isNotNull())
+        keys = ["rule_id", "version", "_key"]
+        left = tagged.where("_left").select(*keys, "output", F.col("ingest_offset").alias("a_offset"), F.col("ts").alias("a_ts"))
+        right = tagged.where("_right").select(*keys, F.col("ingest_offset").alias("b_offset"), F.col("ts").alias("b_ts"))
+        pairs = interval_join(left, right, keys, -rw, lw, "a_ts", "b_ts", lower_inclusive=False, upper_inclusive=False,
                               extra=F.col("a_offset") != F.col("b_offset"))
-        frames.append(pairs.select(
-            F.lit(v.rule_id).alias("rule_id"), F.lit(v.version).alias("version"),
-            F.lit(v.output).cast("string").alias("output"), "a_offset", "b_offset",
-            F.greatest("a_ts", "b_ts").alias("ts")))
+        frames.append(pairs.select("rule_id", "version", "output", "a_offset", "b_offset",
+                                   F.greatest("a_ts", "b_ts").alias("ts")))
     return _union(frames)
 
 
