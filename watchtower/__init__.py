@@ -14,4 +14,12 @@ plans      named jobs over the event tables (one function per job)
 streaming  Structured Streaming forms of the jobs, with checkpoints
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's code with every Python task (UDFs, mapInPandas, stateful
+# functions) so executors need not have it installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
 __all__ = ["session"]

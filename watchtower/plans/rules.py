@@ -194,13 +194,24 @@ def lenient_sql(spark: SparkSession) -> Iterator[None]:
         spark.conf.set("spark.sql.ansi.enabled", old)
 
 
+_PROBES: dict = {}
+
+
+def _schema_probe(events: DataFrame) -> DataFrame:
+    """An empty DataFrame with the events' schema: analysing a predicate against it is cheap."""
+    key = (id(events.sparkSession), events.schema.json())
+    if key not in _PROBES:
+        _PROBES[key] = events.sparkSession.createDataFrame([], events.schema)
+    return _PROBES[key]
+
+
 def compile_predicate(events: DataFrame, text) -> tuple[Column | None, str | None]:
     """A rule predicate as a boolean Column, or the reason it cannot be used."""
     if not isinstance(text, str) or not text.strip():
         return None, "missing predicate"
     try:
         pred = F.expr(text)
-        events.where(pred).schema  # analyse now: unknown columns and bad syntax raise here
+        _schema_probe(events).where(pred).schema  # analyse now: unknown columns and bad syntax raise here
         return F.coalesce(pred.cast("boolean"), F.lit(False)), None
     except Exception as exc:
         return None, str(exc).splitlines()[0][:300]
