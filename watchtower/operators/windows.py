@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchtower.operators.ordinal import _AGG, _COMBINE, ORDER, nullsafe_join, running, time_bucket
+from watchtower.operators.ordinal import _AGG, _COMBINE, ORDER, first_later, nullsafe_join, running, time_bucket
 
 
 def context_bucket_s(width_s: int, bucket_s: int | None = None) -> int:
@@ -85,19 +85,40 @@ def sliding_distinct(
     bucket_s: int | None = None,
 ) -> DataFrame:
     """Per row, the number of distinct non-null ``value`` in its sliding time window
-    (same window as ``sliding_time``)."""
+    (same window as ``sliding_time``).
+
+    Linear and exact: a row counts for the rows from itself up to (not including) the
+    earlier of the next row with the same value and the end of its window, so the
+    distinct count is a running sum of +1 at each row and -1 at that end point.  The
+    next occurrence comes from an ordinal join and the sum from the bucketed running
+    sum, so no key or window is gathered in one task.  ``tie`` must be unique within a
+    key; (key, tie) identifies a row when the counts are joined back.
+    """
     by = list(by)
-    bucket_s = context_bucket_s(width_s, bucket_s)
-    x = with_context(df.withColumn("_tu", F.unix_micros(F.col(ts))), ts, width_s, bucket_s)
-    w = Window.partitionBy(*by, "_wb").orderBy("_tu").rangeBetween(-(width_s * 1_000_000 - 1), 0)
-    frame = F.collect_list(F.struct(F.col("_tu").alias("u"), F.col(tie).alias("k"), F.col(value).alias("v"))).over(w)
-    x = x.withColumn("_frame", frame)
-    visible = F.filter(
-        "_frame",
-        lambda e: e["v"].isNotNull() & ((e["u"] < F.col("_tu")) | ((e["u"] == F.col("_tu")) & (e["k"] <= F.col(tie)))),
-    )
-    x = x.withColumn(name, F.size(F.array_distinct(F.transform(visible, lambda e: e["v"]))).cast("long"))
-    return x.where("_anchor").drop("_tu", "_wb", "_anchor", "_frame")
+    width_us = width_s * 1_000_000
+    base = df
+    present = base.where(F.col(value).isNotNull()).select(*by, value, ts, tie)
+    nxt = first_later(present, by + [value], F.lit(True), F.lit(True), how="left", order=(ts, tie), ts=ts)
+    ends = nxt.select(
+        *by,
+        F.when(
+            F.col(f"b_{ts}").isNotNull() & (F.unix_micros(f"b_{ts}") < F.unix_micros(f"a_{ts}") + F.lit(width_us)),
+            F.struct(F.col(f"b_{ts}").alias("at"), F.lit(1).alias("kind"), F.col(f"b_{tie}").cast("long").alias("tie")),
+        ).otherwise(
+            F.struct(
+                F.timestamp_micros(F.unix_micros(f"a_{ts}") + F.lit(width_us)).alias("at"),
+                F.lit(0).alias("kind"), F.lit(0).cast("long").alias("tie"),
+            )
+        ).alias("_e"),
+    ).select(*by, F.col("_e.at").alias("_at"), F.col("_e.kind").alias("_kind"), F.col("_e.tie").alias("_tie"),
+             F.lit(0).alias("_sub"), F.lit(-1).cast("long").alias("_d"))
+    rows = base.select(*by, F.col(ts).alias("_at"), F.lit(1).alias("_kind"), F.col(tie).cast("long").alias("_tie"),
+                       F.lit(1).alias("_sub"), F.col(value).isNotNull().cast("long").alias("_d"))
+    scanned = running(rows.unionByName(ends), by, {"_n": ("sum", F.col("_d"))},
+                      order=("_at", "_kind", "_tie", "_sub"), ts="_at")
+    counts = scanned.where(F.col("_sub") == 1).select(*by, F.col("_tie").alias(f"_dk_{tie}"), F.col("_n").alias(name))
+    keyed = base.withColumn(f"_dk_{tie}", F.col(tie).cast("long"))
+    return nullsafe_join(keyed, counts, by + [f"_dk_{tie}"]).drop(f"_dk_{tie}")
 
 
 def sliding_count(
