@@ -25,6 +25,7 @@ def test_against_sql_odd_rows(spark, odd, name):
 
 
 def test_register_stream_rejects_unknown_field_and_duplicate(spark):
+    # Made-up rows for the test.
     df = spark.createDataFrame([(1, "a")], "event_id long, dst_ip4 string")
     catalog = StreamCatalog()
     with pytest.raises(UnknownFieldError):
@@ -56,6 +57,7 @@ def test_cidr_match_edge_cases(spark):
         pass
     with pytest.raises(FunctionExistsError):
         register_cidr_match(spark)
+    # Made-up addresses for the test, including malformed ones.
     cases = {
         "10.20.3.4": True, "10.20.255.255": True, "10.21.0.1": False, " 10.20.0.1": False, "10.20.0.1 ": False,
         "10.20.0": False, "10.20.0.256": False, "": False, "10.20.0.1\n": False, "a.b.c.d": False,

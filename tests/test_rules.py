@@ -24,7 +24,10 @@ def _log(spark, rows):
 def test_lifecycle_pause_update_delete(spark):
     import datetime as dt
 
-    t = lambda s: dt.datetime(2024, 3, 1, 0, 0, s)
+    def t(s):
+        return dt.datetime(2024, 3, 1, 0, 0, s)
+
+    # A made-up rule history for the test.
     p = '{"where": "true"}'
     rows = [
         ("r", 1, t(0), "add", "filter", ["aws"], p, "o"),
