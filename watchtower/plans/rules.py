@@ -160,12 +160,13 @@ def load_rule_versions(spark: SparkSession, log: DataFrame, kinds: tuple[str, ..
     Versions whose params are not a JSON object are returned with ``error`` set.
     """
     iv = validity_intervals(log).where(F.col("kind").isin(*kinds))
-    n = iv.count()
-    if n > MAX_RULE_VERSIONS:
-        raise ValueError(f"{n} rule intervals exceed the limit of {MAX_RULE_VERSIONS} per job")
-    versions: dict[tuple[str, int], RuleVersion] = {}
     iv = iv.withColumn("from_us", F.unix_micros("valid_from")).withColumn("to_us", F.unix_micros("valid_to"))
-    for r in iv.orderBy("rule_id", "version", "valid_from").collect():
+    # One bounded collect: at most MAX_RULE_VERSIONS + 1 rows ever reach the driver.
+    rows = iv.orderBy("rule_id", "version", "valid_from").limit(MAX_RULE_VERSIONS + 1).collect()
+    if len(rows) > MAX_RULE_VERSIONS:
+        raise ValueError(f"more than {MAX_RULE_VERSIONS} rule intervals in one job")
+    versions: dict[tuple[str, int], RuleVersion] = {}
+    for r in rows:
         key = (r.rule_id, r.version)
         if key not in versions:
             try:
