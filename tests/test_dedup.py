@@ -47,3 +47,21 @@ def test_deduplicate_hot_path_on_tables(spark, odd):
     scan = keep_after_interval(ev, ["dst_ip4", "event_type"], 3600, hot_rows=10**9)
     mixed = keep_after_interval(ev, ["dst_ip4", "event_type"], 3600, hot_rows=5)
     assert _rows(scan) == _rows(mixed)
+
+
+def test_lower_median_matches_sorting(spark):
+    import math
+
+    from watchtower.operators.aggregates import lower_median
+
+    # Made-up values for the test: negatives, ties, large magnitudes and an all-null group.
+    rnd = random.Random(3)
+    rows = [("g1", rnd.choice([-5, -5, 0, 1, 2, 2, 2, 900, 10**9])) for _ in range(101)]
+    rows += [("g2", rnd.randrange(-(2**31), 2**31 - 1)) for _ in range(64)]
+    rows += [("g3", None), ("g3", None), ("g4", 7)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = {r.g: (r.median, r.n) for r in lower_median(df, ["g"], "v").collect()}
+    for g in ("g1", "g2", "g4"):
+        vals = sorted(v for k, v in rows if k == g and v is not None)
+        assert got[g] == (vals[math.ceil(len(vals) / 2) - 1], len(vals)), g
+    assert got["g3"] == (None, 0)

@@ -17,19 +17,34 @@ class RegistryError(ValueError):
     """A name is registered twice or used without being registered."""
 
 
+def _value_bucket(v):
+    """An order-preserving coarse bucket of a number: about 16 buckets per power of two."""
+    mag = F.floor(F.log2(F.abs(v).cast("double") + 1) * 16).cast("long")
+    return F.when(v < 0, -mag - 1).otherwise(mag)
+
+
 def lower_median(df: DataFrame, group: Sequence[str], value: str, name: str = "median") -> DataFrame:
     """Per group: the value at position ceil(n / 2) of the sorted non-null values, and n.
 
-    Groups whose values are all null get a null median and n = 0.
+    Groups whose values are all null get a null median and n = 0.  Exact in two
+    levels: a small per-group histogram over order-preserving value buckets finds the
+    bucket that holds the wanted rank, then only that bucket's distinct values are
+    ranked, so no task sorts a whole group.
     """
     group = list(group)
     counts = df.groupBy(*group, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    present = counts.where(F.col("_v").isNotNull())
-    w_run = Window.partitionBy(*group).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_all = Window.partitionBy(*group)
-    ranked = present.withColumn("_cum", F.sum("_c").over(w_run)).withColumn("n", F.sum("_c").over(w_all))
+    present = counts.where(F.col("_v").isNotNull()).withColumn("_b", _value_bucket(F.col("_v")))
+    hist = present.groupBy(*group, "_b").agg(F.sum("_c").alias("_bc"))
+    w_run = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = hist.withColumn("_cum", F.sum("_bc").over(w_run)).withColumn("n", F.sum("_bc").over(Window.partitionBy(*group)))
     want = F.ceil(F.col("n") / 2)
-    picked = ranked.where((F.col("_cum") >= want) & (F.col("_cum") - F.col("_c") < want)).select(
+    target = hist.where((F.col("_cum") >= want) & (F.col("_cum") - F.col("_bc") < want)).select(
+        *group, "_b", "n", (want - (F.col("_cum") - F.col("_bc"))).alias("_r")
+    )
+    inside = present.join(target, group + ["_b"]) if group else present.join(target, ["_b"])
+    w_in = Window.partitionBy(*group, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = inside.withColumn("_cv", F.sum("_c").over(w_in))
+    picked = inside.where((F.col("_cv") >= F.col("_r")) & (F.col("_cv") - F.col("_c") < F.col("_r"))).select(
         *group, F.col("_v").alias(name), "n"
     )
     groups = counts.groupBy(*group).agg(F.lit(0).alias("_g")).drop("_g")
