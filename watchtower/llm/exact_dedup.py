@@ -24,8 +24,11 @@ from pyspark.sql import functions as F
 from watchtower.llm.tables import materialise, small_side
 from watchtower.session import scratch_path
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+#: State on disk, without space set aside for files that stay small.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = (" ", "\t", "\n", "\x0b", "\f", "\r")
@@ -70,14 +73,16 @@ def update_state(arrivals: DataFrame, state: str, changes: str) -> None:
         batch.select("digest", "group_size", F.col("first.doc_id").alias("keep_id"), F.col("first.located_in").alias("located_in")) \
             .write.mode("overwrite").parquet(f"{changes}/batch={number}")
 
-    before = spark.conf.get(PROVIDER_KEY)
-    spark.conf.set(PROVIDER_KEY, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         run = (groups.writeStream.outputMode("update").foreachBatch(write)
                .option("checkpointLocation", state).trigger(availableNow=True).start())
         run.awaitTermination()
     finally:
-        spark.conf.set(PROVIDER_KEY, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def current_groups(spark: SparkSession, changes: str) -> DataFrame:
