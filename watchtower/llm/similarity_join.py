@@ -42,6 +42,8 @@ from watchtower.llm.words import WordIds, runs
 SHINGLE_WORDS = 5
 #: Shingles that a task compares at once.
 BLOCK_SHINGLES = 200_000
+#: Pairs of groups that one shingle may make between two clusters before the clusters are verified as one.
+MOST_PAIRS = 64
 
 _SKETCH = "doc_id long, n int, set_hash long, low array<long>"
 
@@ -104,16 +106,34 @@ def prefixes(sketch: DataFrame) -> DataFrame:
     return shared.select("set_hash", "n", F.transform(kept, lambda s: s["token"]).alias("prefix")).where(F.size("prefix") > 0)
 
 
+def _main_leads(posts: DataFrame) -> DataFrame:
+    """Per shingle the lead of most of its groups (main), how many it leads (most) and the number of leads."""
+    return posts.groupBy("token", "lead").agg(F.count(F.lit(1)).alias("k")).groupBy("token").agg(
+        F.max_by("lead", F.struct("k", "lead")).alias("main"), F.max("k").alias("most"), F.count(F.lit(1)).alias("leads"))
+
+
+def _merged(posts: DataFrame) -> DataFrame:
+    """Clusters to merge, as lead and into: those that share a shingle which would make over ``MOST_PAIRS`` pairs."""
+    led = posts.groupBy("token", "lead").agg(F.count(F.lit(1)).alias("k"))
+    dense = led.join(_main_leads(posts), "token").where((F.col("lead") != F.col("main")) & (F.col("k") * F.col("most") > MOST_PAIRS))
+    return components(dense.select(F.col("lead").alias("a"), F.col("main").alias("b"))).select(F.col("node").alias("lead"), F.col("component").alias("into"))
+
+
 def _clusters(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lead group of each group, and the candidate pairs of groups with different leads."""
     posts = groups.select("group", "n", F.explode("prefix").alias("token"))
     first = posts.groupBy("token").agg(F.min("group").alias("first"), F.count(F.lit(1)).alias("k")).where("k > 1")
-    leads = posts.join(first, "token").groupBy("group").agg(F.min("first").alias("lead"))
+    # The group that leads most of a group's shingles, so one common line doesn't draw it out of its cluster.
+    led = posts.join(first, "token").groupBy("group", "first").agg(F.count(F.lit(1)).alias("k"))
+    leads = led.groupBy("group").agg(F.max_by("first", F.struct("k", "first")).alias("lead"))
+    leads = materialise(leads, "cluster-leads")
+    posts = materialise(posts.join(first.select("token"), "token"), "cluster-prefixes")
+    merged = _merged(posts.join(leads, "group"))
+    leads = leads.join(merged, "lead", "left").select("group", F.coalesce("into", "lead").alias("lead"))
     leads = materialise(leads, "cluster-leads")
-    posts = materialise(posts.join(first.select("token"), "token").join(leads, "group"), "cluster-prefixes")
+    posts = materialise(posts.join(leads, "group"), "cluster-prefixes")
     # One side leaves out the cluster that holds most of a shingle's groups, so a large cluster isn't paired with itself.
-    main = posts.groupBy("token", "lead").agg(F.count(F.lit(1)).alias("k")).groupBy("token").agg(
-        F.max_by("lead", F.struct("k", "lead")).alias("main"), F.count(F.lit(1)).alias("leads")).where("leads > 1")
+    main = _main_leads(posts).where("leads > 1")
     left = posts.join(main, "token").where("lead != main").select("token", "main", F.col("group").alias("a"), F.col("n").alias("an"), F.col("lead").alias("al"))
     right = posts.select("token", F.col("group").alias("b"), F.col("n").alias("bn"), F.col("lead").alias("bl"))
     near_size = (F.col("an") * 5 >= F.col("bn") * 4) & (F.col("bn") * 5 >= F.col("an") * 4)
