@@ -60,9 +60,9 @@ def _totals(docs: DataFrame, count: Callable[[np.ndarray], np.ndarray], size: in
         at = np.flatnonzero(held)
         yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(held[at])], names=["at", "n"])
 
-    rows = docs.select("text").mapInArrow(add, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    rows = docs.select("text").mapInArrow(add, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(size, np.int64)
-    out[rows["at"].to_numpy(np.int64)] = rows["n"]
+    out[rows["at"].to_numpy()] = rows["n"].to_numpy()
     return out
 
 

@@ -104,10 +104,10 @@ def learn(docs: DataFrame, most: int = MAX_DOCUMENTS) -> Languages:
             at = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at, pa.int32()), pa.array(counts[at])], names=["lang", "at", "n"])
 
-    rows = drawn.mapInArrow(count, "lang string, at int, n double").groupBy("lang", "at").agg(F.sum("n").alias("n")).toPandas()
-    names = sorted(rows["lang"].unique())
+    rows = drawn.mapInArrow(count, "lang string, at int, n double").groupBy("lang", "at").agg(F.sum("n").alias("n")).toArrow()
+    names = sorted(rows["lang"].unique().to_pylist())
     counts = np.zeros((len(names), TRIGRAMS))
-    counts[rows["lang"].map({name: i for i, name in enumerate(names)}).to_numpy(int), rows["at"].to_numpy(int)] = rows["n"]
+    counts[np.searchsorted(names, rows["lang"].to_pylist()) if names else [], rows["at"].to_numpy()] = rows["n"].to_numpy()
     return Languages(names, counts)
 
 

@@ -92,8 +92,9 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> Ranking
             rows = [features(t).tolist() for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float32())), batch["quality"].cast(pa.int32())], names=["x", "quality"])
 
-    rows = texts.mapInArrow(describe, "x array<float>, quality int").toPandas()
-    return Ranking(np.array(rows["x"].tolist(), np.float64).reshape(len(rows), -1), rows["quality"].to_numpy() == 1)
+    rows = texts.mapInArrow(describe, "x array<float>, quality int").toArrow()
+    x = rows["x"].combine_chunks().flatten().to_numpy().astype(float)
+    return Ranking(x.reshape(len(rows), len(features(""))), rows["quality"].to_numpy() == 1)
 
 
 def scored(docs: DataFrame, ranking: Ranking) -> DataFrame:

@@ -75,8 +75,8 @@ def token_counts(docs: DataFrame, tokenizer: str, frequent: int = FREQUENT) -> D
     """doc_id, n_bytes and n_tokens of every document."""
     docs = docs.select("doc_id", "text")
     known = materialise(pieces(docs, tokenizer), "pre-token-pieces")
-    top = known.orderBy(F.desc("n"), "pre_token").limit(frequent).select("pre_token", "pieces").toPandas()
-    sent = docs.sparkSession.sparkContext.broadcast({bytes(t): p for t, p in zip(top["pre_token"], top["pieces"].tolist(), strict=True)})
+    top = known.orderBy(F.desc("n"), "pre_token").limit(frequent).select("pre_token", "pieces").toArrow()
+    sent = docs.sparkSession.sparkContext.broadcast(dict(zip(top["pre_token"].to_pylist(), top["pieces"].to_pylist(), strict=True)))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = sent.value
