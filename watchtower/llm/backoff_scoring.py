@@ -112,14 +112,17 @@ def scores(docs: DataFrame) -> DataFrame:
             part = ((keys * MIX >> np.uint64(32)) % np.uint64(partitions)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             cuts = np.searchsorted(part[order], np.arange(partitions + 1))
-            yield _rows(np.zeros(1, np.int64) + hash_of(docs_here, partitions), [docs_here], [np.array(base)], [np.array(sizes)], [np.empty(0, np.int64)], [np.empty(0, np.int32)])
+            if not len(docs_here):
+                continue
+            home = int(docs_here[0])
+            yield _rows(home % partitions, home, [docs_here], [np.array(base)], [np.array(sizes)], [np.empty(0, np.int64)], [np.empty(0, np.int32)])
             for p in np.flatnonzero(np.diff(cuts)):
                 mine = order[cuts[p] : cuts[p + 1]]
                 here, times = np.unique(owner[mine], return_counts=True)
-                yield _rows(np.array([p]), [docs_here[here]], [np.zeros(len(here))], [np.zeros(len(here), np.int64)], [keys[mine].view(np.int64)], [times.astype(np.int32)])
+                yield _rows(int(p), home, [docs_here[here]], [np.zeros(len(here))], [np.zeros(len(here), np.int64)], [keys[mine].view(np.int64)], [times.astype(np.int32)])
 
     kind = "doc_id array<long>, base array<double>, words array<long>, pairs array<long>, times array<int>"
-    dealt = docs.withColumn("doc_id", F.col("doc_id").cast("long")).where("doc_id IS NOT NULL").mapInArrow(deal, f"part long, {kind}")
+    dealt = docs.withColumn("doc_id", F.col("doc_id").cast("long")).where("doc_id IS NOT NULL").mapInArrow(deal, f"part long, home long, {kind}")
 
     def look_up(rows: pa.Table) -> pa.Table:
         _, alone, _ = tables.value
@@ -133,23 +136,25 @@ def scores(docs: DataFrame) -> DataFrame:
         times = np.concatenate([np.zeros(0, np.int64), *(t.values.to_numpy() if len(t) else np.zeros(len(d), np.int64) for t, d in zip(rows["times"], rows["doc_id"], strict=True))])
         ends = np.concatenate([[0], np.cumsum(times)])
         sums = np.concatenate([[0.0], np.cumsum(value)])
-        return pa.table({"doc_id": flat["doc_id"], "log_score": flat["base"] + sums[ends[1:]] - sums[ends[:-1]], "n_words": flat["words"]})
+        score = pa.ListArray.from_arrays(rows["doc_id"].combine_chunks().offsets, pa.array(flat["base"] + sums[ends[1:]] - sums[ends[:-1]]))
+        return pa.table({"home": rows["home"], "doc_id": rows["doc_id"], "log_score": score, "n_words": rows["words"]})
 
-    found = dealt.groupBy("part").applyInArrow(look_up, "doc_id long, log_score double, n_words long")
+    def add_up(rows: pa.Table) -> pa.Table:
+        flat = pa.table({c: rows[c].combine_chunks().flatten() for c in ("doc_id", "log_score", "n_words")})
+        return flat.group_by("doc_id").aggregate([("log_score", "sum"), ("n_words", "sum")]).rename_columns(["doc_id", "log_score", "n_words"])
+
+    # Sums return packed, a row for each batch of documents and partition.
+    found = dealt.groupBy("part").applyInArrow(look_up, "home long, doc_id array<long>, log_score array<double>, n_words array<long>")
+    found = found.groupBy("home").applyInArrow(add_up, "doc_id long, log_score double, n_words long")
     found = found.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
     return found.select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("log_score")).alias("log_score"),
                         F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")).alias("mean_log_score"))
 
 
-def hash_of(doc_ids: np.ndarray, partitions: int) -> int:
-    """The partition that takes the sums of a batch of documents."""
-    return int(doc_ids[0]) % partitions if len(doc_ids) else 0
-
-
-def _rows(part: np.ndarray, *columns: list[np.ndarray]) -> pa.RecordBatch:
+def _rows(part: int, home: int, *columns: list[np.ndarray]) -> pa.RecordBatch:
     kinds = [pa.int64(), pa.float64(), pa.int64(), pa.int64(), pa.int32()]
-    return pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), *(pa.array(c, pa.list_(k)) for c, k in zip(columns, kinds, strict=True))],
-                                      names=["part", "doc_id", "base", "words", "pairs", "times"])
+    return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([home]), *(pa.array(c, pa.list_(k)) for c, k in zip(columns, kinds, strict=True))],
+                                      names=["part", "home", "doc_id", "base", "words", "pairs", "times"])
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:
