@@ -111,3 +111,13 @@ def test_rule_log_messages_escape_text(spark):
     v = json.loads(rule_log_messages(log).collect()[0].value)
     assert v == {"rule_id": 'r"1', "seq": 1, "effective_ts": "2024-03-01T01:02:03.456789Z", "op": "add",
                  "kind": "filter", "streams": ["a\\b"], "params": 'x "q" é'}
+
+
+def test_text_after_a_json_value_is_refused(spark):
+    from pyspark.sql import functions as F
+
+    from watchtower.sources.ingest import whole_json
+
+    texts = ['{"a": 1}', ' {"a": [1]} ', '{"a": 1} x', '{"a": 1}{"a": 1}', '{"a": 1}}', '{"a": 1},{"a": 1}', '{"a": 1}] x', '{"a": 1}} x', "", "{", '{"a":1},"b":{}', None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", whole_json(F.col("t")).isNotNull().alias("ok")).collect()
+    assert [r.i for r in rows if r.ok] == [0, 1]

@@ -92,3 +92,17 @@ def test_evaluate_rules_covers_kinds(spark, sf001):
     out = rules.evaluate_rules(spark, sf001)
     kinds = {r.kind for r in out.select("kind").distinct().collect()}
     assert "filter" in kinds and len(kinds) >= 4
+
+
+def test_bad_rules_are_reported_and_null_keys_kept_apart(spark):
+    """Made-up events and rules: a rule without a window, one with text for a number, and a deduplication by a null address."""
+    events = spark.sql("SELECT id AS ingest_offset, id AS event_id, timestamp_seconds(1700000000 + id) AS ts, 'aws' AS data_source, "
+                       "if(id % 2 = 0, 'a', 'b') AS event_type, CAST(NULL AS STRING) AS dst_ip4 FROM range(6)")
+    always = [(0, 4_000_000_000_000_000, True)]
+    make = lambda name, kind, params: rules.RuleVersion(name, 1, kind, ["aws"], "out", params, windows=list(always))
+    problems = []
+    none = rules._threshold_matches(events, [make("t", "threshold", {"where": "true"})], problems, distinct=False)
+    late = rules._followed_by_matches(events, [make("f", "followed_by", {"steps": [{"where": "true"}] * 2, "within_s": "soon"})], problems)
+    kept = rules._dedup_matches(events, [make("d", "deduplicate", {"by": ["event_type", "dst_ip4"], "interval_s": 3600})], problems)
+    assert none is None and late is None and [p[0] for p in problems] == ["t", "f"]
+    assert sorted(r.a_offset for r in kept.collect()) == [0, 1]

@@ -26,6 +26,7 @@ from watchtower.operators.joins import interval_join
 from watchtower.operators.ordinal import first_later, positions
 from watchtower.operators.windows import sliding_distinct, sliding_time
 from watchtower.session import scratch_path
+from watchtower.sources.ingest import whole_json
 from watchtower.sources import sinks
 from watchtower.sources.tables import accepted_events, read_table
 
@@ -34,8 +35,6 @@ KINDS = ("filter", "followed_by", "sequence", "threshold", "distinct_threshold",
 
 # Rule versions compiled into one scan of the events; more versions run as more scans.
 RULES_PER_SCAN = 200
-# Upper bound on rule versions a job accepts; the rule table is collected to the driver.
-MAX_RULE_VERSIONS = 100_000
 
 
 def dedup_log(log: DataFrame) -> DataFrame:
@@ -44,7 +43,7 @@ def dedup_log(log: DataFrame) -> DataFrame:
 
 
 def _is_json_object(text: Column) -> Column:
-    parsed = F.try_parse_json(text)
+    parsed = whole_json(text)
     return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
 
 
@@ -161,10 +160,7 @@ def load_rule_versions(spark: SparkSession, log: DataFrame, kinds: tuple[str, ..
     """
     iv = validity_intervals(log).where(F.col("kind").isin(*kinds))
     iv = iv.withColumn("from_us", F.unix_micros("valid_from")).withColumn("to_us", F.unix_micros("valid_to"))
-    # One bounded collect: at most MAX_RULE_VERSIONS + 1 rows ever reach the driver.
-    rows = iv.orderBy("rule_id", "version", "valid_from").limit(MAX_RULE_VERSIONS + 1).collect()
-    if len(rows) > MAX_RULE_VERSIONS:
-        raise ValueError(f"more than {MAX_RULE_VERSIONS} rule intervals in one job")
+    rows = iv.orderBy("rule_id", "version", "valid_from").toLocalIterator()
     versions: dict[tuple[str, int], RuleVersion] = {}
     for r in rows:
         key = (r.rule_id, r.version)
@@ -202,6 +198,7 @@ def _schema_probe(events: DataFrame) -> DataFrame:
     """An empty DataFrame with the events' schema: analysing a predicate against it is cheap."""
     key = (id(events.sparkSession), events.schema.json())
     if key not in _PROBES:
+        _PROBES.clear()  # only the latest is used again
         _PROBES[key] = events.sparkSession.createDataFrame([], events.schema)
     return _PROBES[key]
 
@@ -277,11 +274,16 @@ def evaluate_filter_rules(spark: SparkSession, tables: str, report: str | None =
     return out.select("rule_id", "version", "output", "ingest_offset", "event_id", "ts")
 
 
-def _by_key(by: list[str]) -> Column:
-    """The values of the ``by`` columns as one comparable key; null if any value is null."""
+def _by_key(by: list[str], nulls: bool = False) -> Column:
+    """The values of the ``by`` columns as one comparable key.
+
+    A key with a null value is null, or with ``nulls`` a key like any other.
+    """
     if not by:
         return F.lit("")
     vals = [F.col(c).cast("string") for c in by]
+    if nulls:
+        return F.to_json(F.array(*vals))
     anynull = None
     for v in vals:
         anynull = v.isNull() if anynull is None else anynull | v.isNull()
@@ -307,7 +309,7 @@ def _step_predicates(events: DataFrame, v: RuleVersion, names: tuple[str, ...])
     return preds, None
 
 
-def _keyed_tags(events, versions, problems, names, extra_cols=lambda v: {}, require_any=True):
+def _keyed_tags(events, versions, problems, names, extra_cols=lambda v: {}, require_any=True, null_keys=False):
     """Tag events with (rule_id, version, output, key, step flags) for each version.
 
     With ``require_any`` an event is tagged only when one of the named predicates holds;
@@ -326,9 +328,13 @@ def _keyed_tags(events, versions, problems, names, extra_cols=lambda v: {}, requ
                 problems.append((v.rule_id, v.version, f"unknown key columns {by}"))
                 continue
             fields = [F.lit(v.rule_id).alias("rule_id"), F.lit(v.version).alias("version"),
-                      F.lit(v.output).cast("string").alias("output"), _by_key(by).alias("_key")]
+                      F.lit(v.output).cast("string").alias("output"), _by_key(by, null_keys).alias("_key")]
             fields += [p.alias(f"_{n}") for n, p in zip(names, preds)]
-            fields += [c.alias(n) for n, c in extra_cols(v).items()]
+            try:
+                fields += [c.alias(n) for n, c in extra_cols(v).items()]
+            except (TypeError, ValueError) as exc:
+                problems.append((v.rule_id, v.version, f"bad parameter: {exc}"))
+                continue
             cond = v.visible(F.col("ts"))
             if require_any and preds:
                 anyp = preds[0]
@@ -347,7 +353,8 @@ def _groups(versions, key):
     for v in versions:
         try:
             k = key(v)
-        except (TypeError, ValueError):
+            hash(k)
+        except (KeyError, TypeError, ValueError):
             k = None
         out.setdefault(k, []).append(v)
     return out
@@ -367,7 +374,7 @@ def _followed_by_matches(events, versions, problems) -> DataFrame | None:
     )
 
 
-def evaluate_followed_by_rules(spark: SparkSession, tables: str) -> DataFrame:
+def evaluate_followed_by_rules(spark: SparkSession, tables: str, report: str | None = None) -> DataFrame:
     """Stateful followed-by rules: state per rule version, cleared by update and delete, kept across a pause.
 
     Each version only sees events inside its enabled intervals, so a pause hides
@@ -379,6 +386,7 @@ def evaluate_followed_by_rules(spark: SparkSession, tables: str) -> DataFrame:
     with lenient_sql(spark):
         versions = load_rule_versions(spark, read_table(spark, tables, "rule_log"), ("followed_by",))
         out = _followed_by_matches(events, versions, problems)
+    sinks.write_replacing(_problem_frame(spark, problems), report or scratch_path(spark, "rule-problems"))
     if out is None:
         return spark.createDataFrame([], "rule_id string, version int, a_offset long, b_offset long, ts timestamp")
     return out.select("rule_id", "version", "a_offset", "b_offset", "ts")
@@ -413,8 +421,7 @@ def _threshold_matches(events, versions, problems, distinct: bool) -> DataFrame
     frames = []
     sig = (lambda v: (int(v.params["window_s"]), v.params.get("distinct"))) if distinct else (lambda v: int(v.params["window_s"]))
     for k, group in _groups(versions, sig).items():
-        width = k[0] if distinct else k
-        col = k[1] if distinct else None
+        width, col = (None, None) if k is None else k if distinct else (k, None)
         if width is None or width <= 0 or (distinct and col not in events.columns):
             problems.extend((v.rule_id, v.version, v.error or "bad threshold parameters") for v in group)
             continue
@@ -460,7 +467,7 @@ def _dedup_matches(events, versions, problems) -> DataFrame | None:
         if interval is None or interval <= 0:
             problems.extend((v.rule_id, v.version, v.error or "bad deduplicate parameters") for v in group)
             continue
-        tagged = _keyed_tags(events, group, problems, (), require_any=False)
+        tagged = _keyed_tags(events, group, problems, (), require_any=False, null_keys=True)
         if tagged is None:
             continue
         kept = keep_after_interval(tagged.select("rule_id", "version", "output", "_key", "ingest_offset", "ts"),

@@ -19,6 +19,8 @@ from watchtower.operators.windows import (
     time_batches,
     top_k,
 )
+from watchtower.session import scratch_path
+from watchtower.sources import sinks
 from watchtower.sources.tables import SOURCES, accepted_events
 
 
@@ -208,8 +210,11 @@ def window_top_k(spark: SparkSession, tables: str) -> DataFrame:
     return ranked.select("window_start", F.col("rank").cast("int").alias("rank"), "dst_ip4", "out")
 
 
-def late_events(spark: SparkSession, tables: str) -> DataFrame:
-    """Events that arrived after a later event of the same topic partition, and how late."""
+def late_events(spark: SparkSession, tables: str, report: str | None = None) -> DataFrame:
+    """Events that arrived after a later event of the same topic partition, and how late.
+
+    The number of late rows per partition is written to the folder ``report``.
+    """
     ev = accepted_events(spark, tables).select("ingest_offset", "ingest_ts", "ts", "data_source")
     ev = ev.withColumn("partition", F.floor(F.col("ingest_offset") / F.lit(10**12)).cast("long"))
     r = running(
@@ -222,7 +227,9 @@ def late_events(spark: SparkSession, tables: str) -> DataFrame:
     )
     late = r.where(F.col("ts") < F.col("max_before"))
     lateness = F.floor((F.unix_micros("max_before") - F.unix_micros("ts")) / 1000).cast("long")
-    return late.select("ingest_offset", "data_source", "ts", "max_before", lateness.alias("lateness_ms"))
+    late = late.select("ingest_offset", "data_source", "ts", "max_before", lateness.alias("lateness_ms"))
+    sinks.write_replacing(late_counts(late), report or scratch_path(spark, "late-counts"))
+    return late
 
 
 def late_counts(late: DataFrame) -> DataFrame:

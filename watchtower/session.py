@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -24,22 +27,25 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="watchtower-")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` (or the SparkContext checkpoint directory).  When
-    neither is set it uses a folder inside the session's warehouse directory, which a
-    cluster also places on shared storage.  It never picks a machine-local temporary
-    folder.
+    neither is set, a local session gets a temporary folder; on a cluster that is an
+    error, because executors could not see it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stateful jobs")
-        root = f"{warehouse.rstrip('/')}/_watchtower"
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder when the session is built")
+        root = _local_root()
     return root.rstrip("/")
 
 

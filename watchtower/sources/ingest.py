@@ -35,6 +35,18 @@ _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 UUID_PATTERN = r"\A[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
+def whole_json(text: Column) -> Column:
+    """``text`` as a variant if it is one JSON value with nothing after it, else null.
+
+    The parser stops at the end of the first value.  Inside an array and inside an object
+    that end must be followed by the closing bracket, and no text can imitate both.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    one = F.schema_of_variant(listed).isNotNull() & F.schema_of_variant(held).isNotNull()
+    return F.when(one, F.try_parse_json(text))
+
+
 def _vtype(v: Column, path: str) -> Column:
     """JSON type of a member: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, VOID (null),
     OBJECT<...>, ARRAY<...>; null when the member is missing."""
@@ -75,7 +87,7 @@ def decode_event_bodies(messages: DataFrame) -> DataFrame:
     object with all fields present, non-null and of the right JSON type (integers in
     32-bit range); unknown extra fields are ignored.
     """
-    v = F.try_parse_json(F.trim(F.col("body")))
+    v = whole_json(F.trim(F.col("body")))
     # One parse for validity and the top-level type, one that splits the fields out as
     # variants (field names match exactly; other members are skipped).
     fields = F.from_json(F.col("body"), "struct<" + ", ".join(f"`{n}`: variant" for n, _ in EVENT_BODY_FIELDS) + ">")
@@ -162,7 +174,7 @@ def decode_rule_messages(messages: DataFrame) -> DataFrame:
     enable; a change set gives its deletes, then adds, then updates, each in text
     order; an operation gives one enable or disable.
     """
-    v = F.try_parse_json(F.col("value"))
+    v = whole_json(F.col("value"))
     m = messages.withColumn("_v", v)
     V = F.col("_v")
     is_obj = F.coalesce(F.schema_of_variant(V).startswith("OBJECT"), F.lit(False))
