@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchtower.llm.tables import besides_text, unpacked
 from watchtower.llm.words import runs
 
 WINDOW_WORDS = 13
@@ -113,7 +114,7 @@ def scan(docs: DataFrame, benchmark: DataFrame, part_words: int = PART_WORDS) ->
     spark = docs.sparkSession
     columns = [c for c in docs.columns if c not in ("n_words", "spans", "items")]
     none = F.array()
-    out = docs.select(F.struct(*columns).alias("row"), "text", F.lit(0).cast("long").alias("n_words"),
+    out = docs.select(besides_text(columns), "text", F.lit(0).cast("long").alias("n_words"),
                       none.cast("array<struct<start:long,end:long>>").alias("spans"), none.cast("array<string>").alias("items"))
     schema = out.schema
     for part in _parts(benchmark, part_words):
@@ -133,7 +134,7 @@ def scan(docs: DataFrame, benchmark: DataFrame, part_words: int = PART_WORDS) ->
                 yield pa.RecordBatch.from_arrays([batch["row"], batch["text"], *made], names=batch.schema.names)
 
         out = out.mapInArrow(look, schema)
-    return out.select("row.*", "n_words", "spans", "items")
+    return out.select(*unpacked(columns), "n_words", "spans", "items")
 
 
 def n_hit() -> Column:

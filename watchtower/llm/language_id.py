@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchtower.llm.tables import besides_text, unpacked
+
 MAX_DOCUMENTS = 3000
 #: Trigrams are hashed to this many numbers.
 TRIGRAMS = 1 << 14
@@ -114,7 +116,7 @@ def learn(docs: DataFrame, most: int = MAX_DOCUMENTS) -> Languages:
 def predicted(docs: DataFrame, languages: Languages) -> DataFrame:
     """``docs`` with lang_pred and score."""
     columns = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    rows = docs.select(F.struct(*columns).alias("row"), "text", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"))
+    rows = docs.select(besides_text(columns), "text", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"))
 
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,7 +124,7 @@ def predicted(docs: DataFrame, languages: Languages) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["row"], batch["text"], pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
                                              names=batch.schema.names)
 
-    return rows.mapInArrow(tell, rows.schema).select("row.*", "lang_pred", "score")
+    return rows.mapInArrow(tell, rows.schema).select(*unpacked(columns), "lang_pred", "score")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchtower.llm.tables import besides_text, unpacked
+
 MAX_LABELLED = 20_000
 PAIRS = 60_000
 STEPS = 400
@@ -100,14 +102,14 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> Ranking
 def scored(docs: DataFrame, ranking: Ranking) -> DataFrame:
     """``docs`` with the column score, from 0 to 1; 0.5 is the cut."""
     columns = [c for c in docs.columns if c != "score"]
-    rows = docs.select(F.struct(*columns).alias("row"), "text", F.lit(0.0).alias("score"))
+    rows = docs.select(besides_text(columns), "text", F.lit(0.0).alias("score"))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = pa.array([ranking.score(t) for t in batch["text"].to_pylist()], pa.float64())
             yield pa.RecordBatch.from_arrays([batch["row"], batch["text"], scores], names=["row", "text", "score"])
 
-    return rows.mapInArrow(rate, rows.schema).select("row.*", "score")
+    return rows.mapInArrow(rate, rows.schema).select(*unpacked(columns), "score")
 
 
 def held_out(doc_id: Column) -> Column:

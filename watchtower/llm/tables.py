@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtower.session import scratch_path
@@ -18,6 +18,16 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def besides_text(columns: list[str]) -> Column:
+    """All given columns but the text as one, for passing rows through Python without a second copy of their text."""
+    return F.struct(F.lit(0).alias("_"), *[c for c in columns if c != "text"]).alias("row")
+
+
+def unpacked(columns: list[str]) -> list[Column]:
+    """The given columns, in order, after ``besides_text``."""
+    return [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in columns]
+
+
 def small_side(df: DataFrame, name: str, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """The written table ``df`` as one side of a join: broadcast when it has at most ``max_rows`` rows.
 

@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 #: Distinct words remembered at a time.
-REMEMBERED = 2_000_000
+REMEMBERED = 250_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FINISH = np.uint64(0xBF58476D1CE4E5B9)
 
