@@ -64,7 +64,7 @@ def test_absence_decided_only_after_the_deadline(spark):
 
 def test_time_window_count_with_a_tie(spark):
     ev = _events(spark, [("A", 0), ("A", 5), ("A", 5), ("A", 10)])
-    out = sliding_time(ev, ["k"], 10, {"n": ("sum", F.lit(1).cast("long"))})
+    out = sliding_time(ev, ["k"], 10, {"n": F.lit(1).cast("long")})
     assert [r.n for r in out.orderBy("ingest_offset").collect()] == [1, 2, 3, 3]
 
 

@@ -101,7 +101,7 @@ def test_bad_rules_are_reported_and_null_keys_kept_apart(spark):
     always = [(0, 4_000_000_000_000_000, True)]
     make = lambda name, kind, params: rules.RuleVersion(name, 1, kind, ["aws"], "out", params, windows=list(always))
     problems = []
-    none = rules._threshold_matches(events, [make("t", "threshold", {"where": "true"})], problems, distinct=False)
+    none = rules._threshold_matches(events, [make("t", "threshold", {"where": "true"})], problems)
     late = rules._followed_by_matches(events, [make("f", "followed_by", {"steps": [{"where": "true"}] * 2, "within_s": "soon"})], problems)
     kept = rules._dedup_matches(events, [make("d", "deduplicate", {"by": ["event_type", "dst_ip4"], "interval_s": 3600})], problems)
     assert none is None and late is None and [p[0] for p in problems] == ["t", "f"]

@@ -19,19 +19,18 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtower.operators.ordinal import nullsafe_join, running
 from watchtower.session import scratch_path
 
 
-
-def _keep_mask(keys: list[tuple], times: np.ndarray, interval: int, state: dict) -> np.ndarray:
+def _keep_mask(keys: list[tuple], times: np.ndarray, intervals: np.ndarray, state: dict) -> np.ndarray:
     keep = np.zeros(len(times), dtype=bool)
     last_key = state.get("key", object())
     last_kept = state.get("kept")
-    for i, (k, t) in enumerate(zip(keys, times)):
+    for i, (k, t, interval) in enumerate(zip(keys, times, intervals)):
         if k != last_key:
             last_key, last_kept = k, None
         if last_kept is None or t - last_kept >= interval:
@@ -41,16 +40,21 @@ def _keep_mask(keys: list[tuple], times: np.ndarray, interval: int, state: dict)
     return keep
 
 
+def _seconds(interval_s: int | Column) -> Column:
+    return interval_s if isinstance(interval_s, Column) else F.lit(interval_s)
+
+
 def keep_after_interval(
     df: DataFrame,
     by: Sequence[str],
-    interval_s: int,
+    interval_s: int | Column,
     order: Sequence[str] = ("ts", "ingest_offset"),
     ts: str = "ts",
     hot_rows: int = 2_000_000,
 ) -> DataFrame:
     """Rows of ``df`` kept by the interval rule, per ``by`` key (null is a key of its own).
 
+    ``interval_s`` may be a column that is the same for all rows of a key.
     Keys with more than ``hot_rows`` rows are resolved by pointer doubling, the rest by
     a sorted scan; both give the same rows.
     """
@@ -67,7 +71,7 @@ def keep_after_interval(
 
 
 def _doubling_keep(
-    df: DataFrame, by: list[str], interval_s: int, order: Sequence[str], ts: str
+    df: DataFrame, by: list[str], interval_s: int | Column, order: Sequence[str], ts: str
 ) -> DataFrame:
     """The interval rule by pointer doubling over (key, position)."""
     spark = df.sparkSession
@@ -75,7 +79,7 @@ def _doubling_keep(
     # Successor position = 1 + number of the key's events strictly before t + interval.
     events = p.select(*by, F.col(ts).alias("_at"), F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_src"))
     probes = p.select(
-        *by, (F.col(ts) + F.make_dt_interval(secs=F.lit(interval_s))).alias("_at"), F.lit(0).alias("_kind"),
+        *by, (F.col(ts) + F.make_dt_interval(secs=_seconds(interval_s))).alias("_at"), F.lit(0).alias("_kind"),
         F.col("_pos").alias("_src"),
     )
     scanned = running(events.unionByName(probes), by, {"_before": ("sum", (F.col("_kind") == 1).cast("long"))},
@@ -107,14 +111,13 @@ def _materialise(spark, df: DataFrame, name: str) -> DataFrame:
 
 
 def _scan_keep(
-    df: DataFrame, by: list[str], interval_s: int, order: Sequence[str], ts: str
+    df: DataFrame, by: list[str], interval_s: int | Column, order: Sequence[str], ts: str
 ) -> DataFrame:
     """The interval rule by a sorted scan per hash partition."""
     tu = "_dd_tu"
-    x = df.withColumn(tu, F.unix_micros(F.col(ts)))
+    x = df.withColumn(tu, F.unix_micros(F.col(ts))).withColumn("_dd_iv", _seconds(interval_s).cast("long") * 1_000_000)
     x = x.repartition(*by).sortWithinPartitions(*by, *order)
     schema = x.schema
-    interval = interval_s * 1_000_000
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state: dict = {}
@@ -122,9 +125,9 @@ def _scan_keep(
             if pdf.empty:
                 continue
             keys = list(zip(*[pdf[c].astype(object).where(pdf[c].notna(), None) for c in by]))
-            mask = _keep_mask(keys, pdf[tu].to_numpy(dtype="int64"), interval, state)
+            mask = _keep_mask(keys, pdf[tu].to_numpy(dtype="int64"), pdf["_dd_iv"].to_numpy(dtype="int64"), state)
             yield pdf[mask]
 
-    return x.mapInPandas(scan, schema).drop(tu)
+    return x.mapInPandas(scan, schema).drop(tu, "_dd_iv")
 
 

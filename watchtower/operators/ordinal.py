@@ -26,7 +26,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_S = 3600
+# Short enough that a minute of the busiest key fits one task.
+DEFAULT_BUCKET_S = 60
 ORDER = ("ts", "ingest_offset")
 
 _AGG = {

@@ -1,9 +1,8 @@
 """Sliding, batch and session windows over keyed events.
 
-Sliding time windows ("the last hour of this key, per event") are computed in time
-buckets of at least twice the window.  A row is copied into the next bucket as context
-when it lies within one window of that bucket's start, so each (key, bucket) task holds
-everything its rows' windows need; a hot key spreads over its buckets.  Ties in time are
+Sliding time windows ("the last hour of this key, per event") are running sums: a value
+is added at its row and taken off again when it leaves the window.  The running sum is
+computed in time buckets, so a hot key spreads over its buckets.  Ties in time are
 resolved by arrival (the tie column): a row's window never includes rows with the same
 timestamp that come later.
 
@@ -19,70 +18,51 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchtower.operators.ordinal import _AGG, _COMBINE, ORDER, first_later, nullsafe_join, running, time_bucket
+from watchtower.operators.ordinal import ORDER, first_later, nullsafe_join, running
 
 
-def context_bucket_s(width_s: int, bucket_s: int | None = None) -> int:
-    """Bucket width for a sliding window: at least twice the window and at least an hour."""
-    return bucket_s or max(2 * width_s, 3600)
-
-
-def with_context(df: DataFrame, ts: str, width_s: int, bucket_s: int) -> DataFrame:
-    """Assign each row its time bucket ``_wb`` (``_anchor`` true), plus a context copy.
-
-    A row within ``width_s`` of the next bucket's start is copied into that bucket with
-    ``_anchor`` false.  Requires ``bucket_s >= width_s``.
-    """
-    if bucket_s < width_s:
-        raise ValueError("bucket must be at least as wide as the window")
-    t = F.unix_micros(F.col(ts))
-    b = time_bucket(F.col(ts), bucket_s)
-    nxt_start = (b + 1) * F.lit(bucket_s * 1_000_000)
-    copies = F.array_compact(
-        F.array(
-            F.struct(b.alias("b"), F.lit(True).alias("anchor")),
-            F.when(t > nxt_start - F.lit(width_s * 1_000_000), F.struct((b + 1).alias("b"), F.lit(False).alias("anchor"))),
-        )
-    )
-    out = df.withColumn("_wc", F.explode(copies))
-    return out.withColumn("_wb", F.col("_wc.b")).withColumn("_anchor", F.col("_wc.anchor")).drop("_wc")
+def _micros(width_s: int | Column) -> Column:
+    """A window width in microseconds; a column gives each row's own width."""
+    return (width_s if isinstance(width_s, Column) else F.lit(width_s)).cast("long") * 1_000_000
 
 
 def sliding_time(
     df: DataFrame,
     by: Sequence[str],
-    width_s: int,
-    aggs: Mapping[str, tuple[str, Column]],
+    width_s: int | Column,
+    sums: Mapping[str, Column],
     ts: str = "ts",
     tie: str = "ingest_offset",
-    bucket_s: int | None = None,
 ) -> DataFrame:
-    """Per row, aggregates over the rows of its key with time in ``(ts - width, ts]``
-    that are not later than it (rows with the same time count only up to the tie order).
+    """Per row, sums over the rows of its key with time in ``(ts - width, ts]`` that are
+    not later than it (rows with the same time count only up to the tie order).
 
-    ``aggs`` maps a name to ``(op, column)``, op one of sum, max, min.
+    ``sums`` maps a name to a whole-number column; a window without a value gives null.
+    The width must be the same for all rows of a key.  Linear in the rows: each value is
+    added at its row and taken off where it leaves the window, so the window's sum is a
+    bucketed running sum.
     """
     by = list(by)
-    bucket_s = context_bucket_s(width_s, bucket_s)
-    x = with_context(df.withColumn("_tu", F.unix_micros(F.col(ts))), ts, width_s, bucket_s)
-    w_before = Window.partitionBy(*by, "_wb").orderBy("_tu").rangeBetween(-(width_s * 1_000_000 - 1), -1)
-    w_tie = Window.partitionBy(*by, "_wb", "_tu").orderBy(tie).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for name, (op, expr) in aggs.items():
-        v = f"_sv_{name}"
-        x = x.withColumn(v, expr)
-        x = x.withColumn(name, _COMBINE[op](_AGG[op](F.col(v)).over(w_before), _AGG[op](F.col(v)).over(w_tie)))
-    return x.where("_anchor").drop("_tu", "_wb", "_anchor", *[f"_sv_{n}" for n in aggs])
+    rows = df.withColumns({f"_sv_{n}": c.cast("long") for n, c in sums.items()})
+    rows = rows.withColumns({"_at": F.unix_micros(ts), "_kind": F.lit(1), "_tie": F.col(tie)})
+    ends = rows.select(*by, (F.col("_at") + _micros(width_s)).alias("_at"), F.lit(0).alias("_kind"), "_tie",
+                       *[(-F.col(f"_sv_{n}")).alias(f"_sv_{n}") for n in sums])
+    both = rows.unionByName(ends, allowMissingColumns=True).withColumn("_at", F.timestamp_micros("_at"))
+    present = {f"_sn_{n}": ("sum", F.when(F.col(f"_sv_{n}").isNotNull(), 2 * F.col("_kind") - 1)) for n in sums}
+    totals = {f"_st_{n}": ("sum", F.col(f"_sv_{n}")) for n in sums}
+    out = running(both, by, present | totals, order=("_at", "_kind", "_tie"), ts="_at").where(F.col("_kind") == 1)
+    out = out.withColumns({n: F.when(F.col(f"_sn_{n}") > 0, F.col(f"_st_{n}")) for n in sums})
+    return out.select(*df.columns, *sums)
 
 
 def sliding_distinct(
     df: DataFrame,
     by: Sequence[str],
-    width_s: int,
+    width_s: int | Column,
     value: str,
     name: str,
     ts: str = "ts",
     tie: str = "ingest_offset",
-    bucket_s: int | None = None,
 ) -> DataFrame:
     """Per row, the number of distinct non-null ``value`` in its sliding time window
     (same window as ``sliding_time``).
@@ -95,18 +75,17 @@ def sliding_distinct(
     key; (key, tie) identifies a row when the counts are joined back.
     """
     by = list(by)
-    width_us = width_s * 1_000_000
     base = df
-    present = base.where(F.col(value).isNotNull()).select(*by, value, ts, tie)
+    present = base.where(F.col(value).isNotNull()).select(*by, value, ts, tie, _micros(width_s).alias("_width"))
     nxt = first_later(present, by + [value], F.lit(True), F.lit(True), how="left", order=(ts, tie), ts=ts)
     ends = nxt.select(
         *by,
         F.when(
-            F.col(f"b_{ts}").isNotNull() & (F.unix_micros(f"b_{ts}") < F.unix_micros(f"a_{ts}") + F.lit(width_us)),
+            F.col(f"b_{ts}").isNotNull() & (F.unix_micros(f"b_{ts}") < F.unix_micros(f"a_{ts}") + F.col("a__width")),
             F.struct(F.col(f"b_{ts}").alias("at"), F.lit(1).alias("kind"), F.col(f"b_{tie}").cast("long").alias("tie")),
         ).otherwise(
             F.struct(
-                F.timestamp_micros(F.unix_micros(f"a_{ts}") + F.lit(width_us)).alias("at"),
+                F.timestamp_micros(F.unix_micros(f"a_{ts}") + F.col("a__width")).alias("at"),
                 F.lit(0).alias("kind"), F.lit(0).cast("long").alias("tie"),
             )
         ).alias("_e"),

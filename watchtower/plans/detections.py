@@ -35,7 +35,7 @@ def brute_force_detection(spark: SparkSession, tables: str) -> DataFrame:
     ev = ev.where(_one_of(FAILED_SIGNINS) | _one_of(SUCCESSFUL_SIGNINS)).select(
         "ingest_offset", "ts", "src_ip4", _one_of(FAILED_SIGNINS).alias("is_fail")
     )
-    fails = sliding_time(ev.where("is_fail"), ["src_ip4"], 600, {"n_fail": ("sum", F.lit(1).cast("long"))})
+    fails = sliding_time(ev.where("is_fail"), ["src_ip4"], 600, {"n_fail": F.lit(1).cast("long")})
     trips = fails.where(F.col("n_fail") >= 20)
     successes = ev.where(~F.col("is_fail")).withColumn("n_fail", F.lit(None).cast("long"))
     pairs = first_later(trips.unionByName(successes), ["src_ip4"], F.col("is_fail"), ~F.col("is_fail"))

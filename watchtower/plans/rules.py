@@ -14,9 +14,10 @@ then run their keyed operator once over all versions, keyed by (rule, version, k
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,21 @@ from watchtower.sources.tables import accepted_events, read_table
 OPS = ("add", "update", "delete", "disable", "enable")
 KINDS = ("filter", "followed_by", "sequence", "threshold", "distinct_threshold", "absent", "deduplicate", "window_join")
 
+# What the state of a rule is kept by.
+KEY = ["rule_id", "version", "_key"]
+
+# Parameters of each kind besides its predicates: key columns, one column, or a whole number.
+PARAMETERS = {
+    "filter": {},
+    "followed_by": {"by": "columns", "within_s": "number"},
+    "sequence": {"by": "columns", "within_s": "number"},
+    "threshold": {"by": "columns", "window_s": "number", "min_count": "number"},
+    "distinct_threshold": {"by": "columns", "distinct": "column", "window_s": "number", "min_distinct": "number"},
+    "absent": {"by": "columns", "within_s": "number"},
+    "deduplicate": {"by": "columns", "interval_s": "number"},
+    "window_join": {"on": "columns", "left_window_s": "number", "right_window_s": "number"},
+}
+
 # Rule versions compiled into one scan of the events; more versions run as more scans.
 RULES_PER_SCAN = 200
 
@@ -212,7 +228,7 @@ def compile_predicate(events: DataFrame, text) -> tuple[Column | None, str | Non
         _schema_probe(events).where(pred).schema  # analyse now: unknown columns and bad syntax raise here
         return F.coalesce(pred.cast("boolean"), F.lit(False)), None
     except Exception as exc:
-        return None, str(exc).splitlines()[0][:300]
+        return None, (str(exc).strip() or type(exc).__name__).splitlines()[0][:300]
 
 
 def _chunks(items: list, size: int) -> Iterator[list]:
@@ -274,6 +290,23 @@ def evaluate_filter_rules(spark: SparkSession, tables: str, report: str | None =
     return out.select("rule_id", "version", "output", "ingest_offset", "event_id", "ts")
 
 
+def _parameter_problem(v: RuleVersion, columns: list[str]) -> str | None:
+    """Why a rule version's parameters cannot be used, or null."""
+    if v.error:
+        return v.error
+    for name, kind in PARAMETERS[v.kind].items():
+        value = v.params.get(name)
+        if kind == "number":
+            ok = isinstance(value, int) and not isinstance(value, bool) and value >= 0
+        elif kind == "column":
+            ok = isinstance(value, str) and value in columns
+        else:
+            ok = isinstance(value, list) and all(isinstance(c, str) and c in columns for c in value)
+        if not ok:
+            return f"missing {name}" if value is None else f"unusable {name}: {value!r}"
+    return None
+
+
 def _by_key(by: list[str], nulls: bool = False) -> Column:
     """The values of the ``by`` columns as one comparable key.
 
@@ -309,65 +342,48 @@ def _step_predicates(events: DataFrame, v: RuleVersion, names: tuple[str, ...])
     return preds, None
 
 
-def _keyed_tags(events, versions, problems, names, extra_cols=lambda v: {}, require_any=True, null_keys=False):
+def _keyed_tags(events, versions, problems, names, numbers=(), value=None, require_any=True, null_keys=False):
     """Tag events with (rule_id, version, output, key, step flags) for each version.
 
-    With ``require_any`` an event is tagged only when one of the named predicates holds;
-    otherwise every visible event of the version is tagged.
+    ``names`` are the predicates, ``numbers`` parameters to carry along as ``_<name>``,
+    and ``value`` the parameter naming a column whose value becomes ``_v``.  With
+    ``require_any`` an event is tagged only when one of the named predicates holds;
+    otherwise every visible event of the version is tagged.  Events with a null in
+    their key are left out unless ``null_keys`` is set.
     """
     frames = []
     for chunk in _chunks(versions, RULES_PER_SCAN):
         tags = []
         for v in chunk:
-            preds, err = _step_predicates(events, v, names)
+            err = _parameter_problem(v, events.columns)
+            preds, err = (None, err) if err else _step_predicates(events, v, names)
             if err:
                 problems.append((v.rule_id, v.version, err))
                 continue
-            by = v.params.get("by") or v.params.get("on") or []
-            if not isinstance(by, list) or any(c not in events.columns for c in by):
-                problems.append((v.rule_id, v.version, f"unknown key columns {by}"))
-                continue
+            key = _by_key(v.params["on" if v.kind == "window_join" else "by"], null_keys)
+            ends = [end for _, end, _ in v.windows]
             fields = [F.lit(v.rule_id).alias("rule_id"), F.lit(v.version).alias("version"),
-                      F.lit(v.output).cast("string").alias("output"), _by_key(by, null_keys).alias("_key")]
+                      F.lit(v.output).cast("string").alias("output"), key.alias("_key"),
+                      F.lit(None if None in ends else max(ends)).cast("long").alias("_end_us")]
             fields += [p.alias(f"_{n}") for n, p in zip(names, preds)]
-            try:
-                fields += [c.alias(n) for n, c in extra_cols(v).items()]
-            except (TypeError, ValueError) as exc:
-                problems.append((v.rule_id, v.version, f"bad parameter: {exc}"))
-                continue
-            cond = v.visible(F.col("ts"))
-            if require_any and preds:
-                anyp = preds[0]
-                for p in preds[1:]:
-                    anyp = anyp | p
-                cond = cond & anyp
+            fields += [F.lit(v.params[n]).cast("long").alias(f"_{n}") for n in numbers]
+            if value:
+                fields.append(F.col(v.params[value]).cast("string").alias("_v"))
+            cond = v.visible(F.col("ts")) & key.isNotNull()
+            if require_any:
+                cond = cond & reduce(Column.__or__, preds)
             tags.append(F.when(cond, F.struct(*fields)))
         if tags:
             frames.append(_tag_scan(events, tags, ["ingest_offset", "ts"]))
     return _union(frames)
 
 
-def _groups(versions, key):
-    """Versions grouped by a parameter signature, so each group shares one plan."""
-    out: dict = {}
-    for v in versions:
-        try:
-            k = key(v)
-            hash(k)
-        except (KeyError, TypeError, ValueError):
-            k = None
-        out.setdefault(k, []).append(v)
-    return out
-
-
 def _followed_by_matches(events, versions, problems) -> DataFrame | None:
-    tagged = _keyed_tags(events, versions, problems, ("s1", "s2"),
-                         lambda v: {"_within": F.lit(int(v.params.get("within_s") or 0)).cast("long")})
+    tagged = _keyed_tags(events, versions, problems, ("s1", "s2"), ["within_s"])
     if tagged is None:
         return None
-    tagged = tagged.where(F.col("_key").isNotNull())
-    m = first_later(tagged, ["rule_id", "version", "_key"], F.col("_s1"), F.col("_s2"))
-    within = F.unix_micros("b_ts") - F.unix_micros("a_ts") <= F.col("a__within") * 1_000_000
+    m = first_later(tagged, KEY, F.col("_s1"), F.col("_s2"))
+    within = F.unix_micros("b_ts") - F.unix_micros("a_ts") <= F.col("a__within_s") * 1_000_000
     return m.where(within).select(
         "rule_id", "version", F.col("a_output").alias("output"),
         F.col("a_ingest_offset").alias("a_offset"), F.col("b_ingest_offset").alias("b_offset"), F.col("b_ts").alias("ts"),
@@ -393,115 +409,123 @@ def evaluate_followed_by_rules(spark: SparkSession, tables: str, report: str | N
 
 
 def _sequence_matches(events, versions, problems) -> DataFrame | None:
-    """s1 immediately followed by s2 among a version's visible events of the same key.
-
-    All sequence versions share one tagged scan; adjacency comes from positions per
-    (rule, version, key), computed with the bucketed running count.
-    """
-    tagged = _keyed_tags(events, versions, problems, ("s1", "s2"),
-                         lambda v: {"_within": F.lit(int(v.params.get("within_s") or 0)).cast("long")},
-                         require_any=False)
+    """s1 immediately followed by s2 among a version's visible events of the same key."""
+    tagged = _keyed_tags(events, versions, problems, ("s1", "s2"), ["within_s"], require_any=False)
     if tagged is None:
         return None
-    keys = ["rule_id", "version", "_key"]
-    p = positions(tagged.where(F.col("_key").isNotNull()), keys)
-    a = p.where("_s1").select(*keys, "output", "_within", (F.col("pos") + 1).alias("pos"),
+    p = positions(tagged, KEY)
+    a = p.where("_s1").select(*KEY, "output", "_within_s", (F.col("pos") + 1).alias("pos"),
                               F.col("ingest_offset").alias("a_offset"), F.col("ts").alias("a_ts"))
-    b = p.where("_s2").select(*keys, "pos", F.col("ingest_offset").alias("b_offset"), "ts")
-    m = a.join(b, keys + ["pos"]).where(F.unix_micros("ts") - F.unix_micros("a_ts") <= F.col("_within") * 1_000_000)
+    b = p.where("_s2").select(*KEY, "pos", F.col("ingest_offset").alias("b_offset"), "ts")
+    m = a.join(b, KEY + ["pos"]).where(F.unix_micros("ts") - F.unix_micros("a_ts") <= F.col("_within_s") * 1_000_000)
     return m.select("rule_id", "version", "output", "a_offset", "b_offset", "ts")
 
 
-def _threshold_matches(events, versions, problems, distinct: bool) -> DataFrame | None:
-    """Events at which a key's count (or distinct count) over the rule's window reaches the minimum.
+def _threshold_matches(events, versions, problems) -> DataFrame | None:
+    """Events at which a key's count over the rule's window reaches the minimum, with the count ``n``."""
+    tagged = _keyed_tags(events, versions, problems, ("where",), ["window_s", "min_count"])
+    if tagged is None:
+        return None
+    scored = sliding_time(tagged, KEY, F.col("_window_s"), {"n": F.lit(1)})
+    return _single(scored.withColumn("n", F.coalesce("n", F.lit(0).cast("long"))).where("n >= _min_count"), "n")
 
-    Versions sharing a window width (and, for distinct counts, the counted column)
-    share one tagged scan and one sliding-window pass keyed by (rule, version, key).
-    """
-    frames = []
-    sig = (lambda v: (int(v.params["window_s"]), v.params.get("distinct"))) if distinct else (lambda v: int(v.params["window_s"]))
-    for k, group in _groups(versions, sig).items():
-        width, col = (None, None) if k is None else k if distinct else (k, None)
-        if width is None or width <= 0 or (distinct and col not in events.columns):
-            problems.extend((v.rule_id, v.version, v.error or "bad threshold parameters") for v in group)
-            continue
-        keys = ["rule_id", "version", "_key"]
-        if distinct:
-            extra = lambda v: {"_min": F.lit(int(v.params.get("min_distinct") or 0)).cast("long"),
-                               "_v": F.col(col).cast("string")}
-            tagged = _keyed_tags(events, group, problems, (), extra, require_any=False)
-            if tagged is None:
-                continue
-            scored = sliding_distinct(tagged.where(F.col("_key").isNotNull()), keys, width, "_v", "n")
-        else:
-            extra = lambda v: {"_min": F.lit(int(v.params.get("min_count") or 0)).cast("long")}
-            tagged = _keyed_tags(events, group, problems, ("where",), extra)
-            if tagged is None:
-                continue
-            scored = sliding_time(tagged.where(F.col("_key").isNotNull()), keys, width,
-                                  {"n": ("sum", F.lit(1).cast("long"))})
-        frames.append(scored.where(F.col("n") >= F.col("_min")).select(
-            "rule_id", "version", "output", F.col("ingest_offset").alias("a_offset"),
-            F.lit(None).cast("long").alias("b_offset"), "ts"))
-    return _union(frames)
 
+def _distinct_threshold_matches(events, versions, problems) -> DataFrame | None:
+    """Events at which the number of different values over the rule's window reaches the minimum."""
+    tagged = _keyed_tags(events, versions, problems, (), ["window_s", "min_distinct"], value="distinct", require_any=False)
+    if tagged is None:
+        return None
+    return _single(sliding_distinct(tagged, KEY, F.col("_window_s"), "_v", "n").where("n >= _min_distinct"), "n")
+
+
+def _single(matches: DataFrame, *more: str) -> DataFrame:
+    """Matches of one event each."""
+    return matches.select("rule_id", "version", "output", F.col("ingest_offset").alias("a_offset"),
+                          F.lit(None).cast("long").alias("b_offset"), "ts", *more)
 
-def _absent_matches(events, versions, problems, as_of: Column) -> DataFrame | None:
-    tagged = _keyed_tags(events, versions, problems, ("first", "missing"),
-                         lambda v: {"_within": F.lit(int(v.params.get("within_s") or 0)).cast("long")})
+
+def _absent_matches(events, versions, problems) -> DataFrame | None:
+    """First events whose expected event did not follow by the deadline, which ``ts`` holds.
+
+    A deadline counts once the events have reached it, and only while the version lasts.
+    """
+    tagged = _keyed_tags(events, versions, problems, ("first", "missing"), ["within_s"])
     if tagged is None:
         return None
-    tagged = tagged.where(F.col("_key").isNotNull())
-    m = first_later(tagged, ["rule_id", "version", "_key"], F.col("_first"), F.col("_missing"), how="left")
-    deadline = F.unix_micros("a_ts") + F.col("a__within") * 1_000_000
+    as_of = F.unix_micros(F.lit(events.agg(F.max("ts")).scalar()))
+    m = first_later(tagged, KEY, F.col("_first"), F.col("_missing"), how="left")
+    deadline = F.unix_micros("a_ts") + F.col("a__within_s") * 1_000_000
     gone = F.col("b_ingest_offset").isNull() | (F.unix_micros("b_ts") > deadline)
-    m = m.where(gone & (deadline <= F.unix_micros(F.lit(as_of))))
+    lasting = F.col("a__end_us").isNull() | (deadline < F.col("a__end_us"))
+    m = m.where(gone & lasting & (deadline <= as_of))
     return m.select("rule_id", "version", F.col("a_output").alias("output"), F.col("a_ingest_offset").alias("a_offset"),
-                    F.lit(None).cast("long").alias("b_offset"), F.timestamp_micros(deadline).alias("ts"))
+                    F.lit(None).cast("long").alias("b_offset"), F.timestamp_micros(deadline).alias("ts"), F.col("a_ts").alias("first_ts"))
 
 
 def _dedup_matches(events, versions, problems) -> DataFrame | None:
-    """Events kept by each deduplicate version; versions sharing an interval share one pass."""
-    frames = []
-    for interval, group in _groups(versions, lambda v: int(v.params["interval_s"])).items():
-        if interval is None or interval <= 0:
-            problems.extend((v.rule_id, v.version, v.error or "bad deduplicate parameters") for v in group)
-            continue
-        tagged = _keyed_tags(events, group, problems, (), require_any=False, null_keys=True)
-        if tagged is None:
-            continue
-        kept = keep_after_interval(tagged.select("rule_id", "version", "output", "_key", "ingest_offset", "ts"),
-                                   ["rule_id", "version", "_key"], interval)
-        frames.append(kept.select("rule_id", "version", "output", F.col("ingest_offset").alias("a_offset"),
-                                  F.lit(None).cast("long").alias("b_offset"), "ts"))
-    return _union(frames)
+    """Events kept by each deduplicate version."""
+    tagged = _keyed_tags(events, versions, problems, (), ["interval_s"], require_any=False, null_keys=True)
+    if tagged is None:
+        return None
+    return _single(keep_after_interval(tagged, KEY, F.col("_interval_s")))
 
 
 def _window_join_matches(events, versions, problems) -> DataFrame | None:
-    """Pairs of left and right events on equal keys, each within the other side's window.
-
-    Versions sharing their two window widths share one tagged scan and one interval
-    join keyed by (rule, version, key).
+    """Pairs of left and right events on equal keys, the earlier one still in its side's window."""
+    widths = ["left_window_s", "right_window_s"]
+    tagged = _keyed_tags(events, versions, problems, ("left", "right"), widths)
+    if tagged is None:
+        return None
+    usable = [v for v in versions if not _parameter_problem(v, events.columns)]
+    left_s, right_s = (max(v.params[w] for v in usable) for w in widths)
+    left = tagged.where("_left").select(*KEY, "output", "_left_window_s", "_right_window_s",
+                                        F.col("ingest_offset").alias("a_offset"), F.col("ts").alias("a_ts"))
+    right = tagged.where("_right").select(*KEY, F.col("ingest_offset").alias("b_offset"), F.col("ts").alias("b_ts"))
+    gap = F.unix_micros("b_ts") - F.unix_micros("a_ts")
+    right_later = (gap > 0) | ((gap == 0) & (F.col("b_offset") > F.col("a_offset")))
+    open_window = F.when(right_later, gap < F.col("_left_window_s") * 1_000_000).otherwise(-gap < F.col("_right_window_s") * 1_000_000)
+    pairs = interval_join(left, right, KEY, -right_s, left_s, "a_ts", "b_ts", extra=(F.col("a_offset") != F.col("b_offset")) & open_window)
+    return pairs.select("rule_id", "version", "output", "a_offset", "b_offset", F.greatest("a_ts", "b_ts").alias("ts"))
+
+
+def _single_filter_matches(events, versions, problems) -> DataFrame | None:
+    found = _filter_matches(events, versions, problems)
+    return None if found is None else _single(found)
+
+
+MATCHES = {
+    "filter": _single_filter_matches,
+    "followed_by": _followed_by_matches,
+    "sequence": _sequence_matches,
+    "threshold": _threshold_matches,
+    "distinct_threshold": _distinct_threshold_matches,
+    "absent": _absent_matches,
+    "deduplicate": _dedup_matches,
+    "window_join": _window_join_matches,
+}
+
+
+def rule_matches(events: DataFrame, log: DataFrame, kinds: Sequence[str] = KINDS, report: str | None = None) -> DataFrame:
+    """Matches of every rule of the given kinds on ``events``, which need ``ts``, ``ingest_offset`` and the columns the rules name.
+
+    One row per match: rule_id, version, output, kind, a_offset, b_offset (null for
+    matches of one event) and ts; threshold kinds add the count ``n``, absent rules
+    ``first_ts``.  Rule versions whose parameters cannot be used match nothing and are
+    written with the reason to the folder ``report``.
     """
-    frames = []
-    sig = lambda v: (int(v.params["left_window_s"]), int(v.params["right_window_s"]))
-    for k, group in _groups(versions, sig).items():
-        if k is None:
-            problems.extend((v.rule_id, v.version, v.error or "bad window_join parameters") for v in group)
-            continue
-        lw, rw = k
-        tagged = _keyed_tags(events, group, problems, ("left", "right"))
-        if tagged is None:
-            continue
-        tagged = tagged.where(F.col("_key").isNotNull())
-        keys = ["rule_id", "version", "_key"]
-        left = tagged.where("_left").select(*keys, "output", F.col("ingest_offset").alias("a_offset"), F.col("ts").alias("a_ts"))
-        right = tagged.where("_right").select(*keys, F.col("ingest_offset").alias("b_offset"), F.col("ts").alias("b_ts"))
-        pairs = interval_join(left, right, keys, -rw, lw, "a_ts", "b_ts", lower_inclusive=False, upper_inclusive=False,
-                              extra=F.col("a_offset") != F.col("b_offset"))
-        frames.append(pairs.select("rule_id", "version", "output", "a_offset", "b_offset",
-                                   F.greatest("a_ts", "b_ts").alias("ts")))
-    return _union(frames)
+    spark = events.sparkSession
+    problems: list = []
+    found = []
+    with lenient_sql(spark):
+        versions = load_rule_versions(spark, log, tuple(kinds))
+        for kind in kinds:
+            matches = MATCHES[kind](events, [v for v in versions if v.kind == kind], problems)
+            if matches is not None:
+                found.append(matches.withColumn("kind", F.lit(kind)))
+    sinks.write_replacing(_problem_frame(spark, problems), report or scratch_path(spark, "rule-problems"))
+    none = spark.createDataFrame([], "rule_id string, version int, output string, kind string, a_offset long, b_offset long, "
+                                     "ts timestamp, n long, first_ts timestamp")
+    return _union([none, *found])
 
 
 def evaluate_rules(spark: SparkSession, tables: str, report: str | None = None) -> DataFrame:
@@ -510,36 +534,5 @@ def evaluate_rules(spark: SparkSession, tables: str, report: str | None = None)
     Output: one signal per match: rule_id, version, output, kind, the offsets of the
     first and (for two-event kinds) second event, and the signal time.
     """
-    events = accepted_events(spark, tables)
-    log = read_table(spark, tables, "rule_log")
-    problems: list = []
-    as_of = events.agg(F.max("ts")).scalar()
-    with lenient_sql(spark):
-        versions = load_rule_versions(spark, log)
-        by_kind: dict[str, list[RuleVersion]] = {}
-        for v in versions:
-            by_kind.setdefault(v.kind, []).append(v)
-        parts = []
-        f = _filter_matches(events, by_kind.get("filter", []), problems)
-        if f is not None:
-            parts.append(f.select("rule_id", "version", "output", F.col("ingest_offset").alias("a_offset"),
-                                  F.lit(None).cast("long").alias("b_offset"), "ts").withColumn("kind", F.lit("filter")))
-        builders = {
-            "followed_by": lambda vs: _followed_by_matches(events, vs, problems),
-            "sequence": lambda vs: _sequence_matches(events, vs, problems),
-            "threshold": lambda vs: _threshold_matches(events, vs, problems, distinct=False),
-            "distinct_threshold": lambda vs: _threshold_matches(events, vs, problems, distinct=True),
-            "absent": lambda vs: _absent_matches(events, vs, problems, as_of),
-            "deduplicate": lambda vs: _dedup_matches(events, vs, problems),
-            "window_join": lambda vs: _window_join_matches(events, vs, problems),
-        }
-        for kind, build in builders.items():
-            out = build(by_kind.get(kind, []))
-            if out is not None:
-                parts.append(out.withColumn("kind", F.lit(kind)))
-    sinks.write_replacing(_problem_frame(spark, problems), report or scratch_path(spark, "rule-problems"))
-    signals = _union(parts)
-    if signals is None:
-        return spark.createDataFrame(
-            [], "rule_id string, version int, output string, kind string, a_offset long, b_offset long, ts timestamp")
+    signals = rule_matches(accepted_events(spark, tables), read_table(spark, tables, "rule_log"), report=report)
     return signals.select("rule_id", "version", "output", "kind", "a_offset", "b_offset", "ts")

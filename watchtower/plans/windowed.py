@@ -115,7 +115,7 @@ def partition_by_range(spark: SparkSession, tables: str) -> DataFrame:
     ev = accepted_events(spark, tables).select("ingest_offset", "ts", "severity_id")
     labels = F.array_compact(F.array(*[F.when(F.expr(cond), F.lit(name)) for name, cond in SEVERITY_BANDS.items()]))
     banded = ev.withColumn("band", F.explode(labels))
-    out = sliding_time(banded, ["band"], 3600, {"n_1h": ("sum", F.lit(1).cast("long"))})
+    out = sliding_time(banded, ["band"], 3600, {"n_1h": F.lit(1).cast("long")})
     return out.select("band", "ingest_offset", "n_1h")
 
 
@@ -137,7 +137,7 @@ def time_window(spark: SparkSession, tables: str) -> DataFrame:
         ev,
         ["dst_ip4"],
         3600,
-        {"n_1h": ("sum", F.lit(1).cast("long")), "in_1h": ("sum", F.col("bytes_in").cast("long"))},
+        {"n_1h": F.lit(1).cast("long"), "in_1h": F.col("bytes_in").cast("long")},
     )
     return out.select("ingest_offset", "dst_ip4", "n_1h", "in_1h")
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +41,7 @@ def first_delivery(events: DataFrame, key: str = "event_id", order: str = "inges
     return events.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
-def accepted_events(spark: SparkSession, base: str, where: Column | None = None) -> DataFrame:
+def accepted_events(spark: SparkSession, base: str, where: Column | None = None, names: Sequence[str] = ("security_events",)) -> DataFrame:
     """Events a rule sees: event time parsed, redeliveries dropped.
 
     Rows whose ``event_time`` is not a plain epoch-millisecond integer are left out;
@@ -51,8 +54,10 @@ def accepted_events(spark: SparkSession, base: str, where: Column | None = None)
     (event_id, ingest_offset) projection of all valid rows, and only matching rows
     carry their other columns through a shuffle.  The join to the winners is keyed on
     ``event_id`` alone, so it reuses the partitioning of the first-delivery step.
+    ``names`` lists the event tables to read as one.
     """
-    events = with_event_ts(read_table(spark, base, "security_events")).where(F.col("ts").isNotNull())
+    stored = reduce(DataFrame.unionByName, [read_table(spark, base, name) for name in names])
+    events = with_event_ts(stored).where(F.col("ts").isNotNull())
     if where is None:
         return first_delivery(events)
     winners = first_delivery(events.select("event_id", "ingest_offset")).select(
