@@ -17,7 +17,7 @@ import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -169,6 +169,18 @@ class RuleVersion:
         return F.col("data_source").isin(*self.streams) & spans
 
 
+@dataclass
+class Due:
+    """The matches that a continuous job decides now: later than ``after``, up to ``upto`` (epoch µs).
+
+    ``kept`` holds what deduplicate rules kept before: rule_id, version and a_offset.
+    """
+
+    after: int
+    upto: int
+    kept: DataFrame
+
+
 def load_rule_versions(spark: SparkSession, log: DataFrame, kinds: tuple[str, ...] = KINDS) -> list[RuleVersion]:
     """Collect the rule versions of the given kinds (a small table) for compiling.
 
@@ -192,6 +204,12 @@ def load_rule_versions(spark: SparkSession, log: DataFrame, kinds: tuple[str, ..
     return list(versions.values())
 
 
+def longest_window(versions: list[RuleVersion]) -> int:
+    """Seconds that a match of any of the rule versions can reach back."""
+    widths = [v.params.get(n) for v in versions for n, kind in PARAMETERS[v.kind].items() if kind == "number" and n.endswith("_s")]
+    return max((w for w in widths if type(w) is int), default=0)
+
+
 @contextmanager
 def lenient_sql(spark: SparkSession) -> Iterator[None]:
     """Compile rule predicates so that a row's evaluation error gives null, not a failure.
@@ -444,15 +462,16 @@ def _single(matches: DataFrame, *more: str) -> DataFrame:
                           F.lit(None).cast("long").alias("b_offset"), "ts", *more)
 
 
-def _absent_matches(events, versions, problems) -> DataFrame | None:
+def _absent_matches(events, versions, problems, reached: int | None = None) -> DataFrame | None:
     """First events whose expected event did not follow by the deadline, which ``ts`` holds.
 
     A deadline counts once the events have reached it, and only while the version lasts.
+    ``reached`` is the time (epoch µs) that they have reached, by default that of the last event.
     """
     tagged = _keyed_tags(events, versions, problems, ("first", "missing"), ["within_s"])
     if tagged is None:
         return None
-    as_of = F.unix_micros(F.lit(events.agg(F.max("ts")).scalar()))
+    as_of = F.unix_micros(F.lit(events.agg(F.max("ts")).scalar())) if reached is None else F.lit(reached)
     m = first_later(tagged, KEY, F.col("_first"), F.col("_missing"), how="left")
     deadline = F.unix_micros("a_ts") + F.col("a__within_s") * 1_000_000
     gone = F.col("b_ingest_offset").isNull() | (F.unix_micros("b_ts") > deadline)
@@ -462,11 +481,15 @@ def _absent_matches(events, versions, problems) -> DataFrame | None:
                     F.lit(None).cast("long").alias("b_offset"), F.timestamp_micros(deadline).alias("ts"), F.col("a_ts").alias("first_ts"))
 
 
-def _dedup_matches(events, versions, problems) -> DataFrame | None:
-    """Events kept by each deduplicate version."""
+def _dedup_matches(events, versions, problems, due: Due | None = None) -> DataFrame | None:
+    """Events kept by each deduplicate version; of those before ``due``, only the kept ones count."""
     tagged = _keyed_tags(events, versions, problems, (), ["interval_s"], require_any=False, null_keys=True)
     if tagged is None:
         return None
+    if due:
+        event = ["rule_id", "version", "ingest_offset"]
+        kept = due.kept.select("rule_id", "version", F.col("a_offset").alias("ingest_offset"), F.lit(True).alias("_kept"))
+        tagged = tagged.join(kept, event, "left").where((F.unix_micros("ts") > due.after) | F.col("_kept")).drop("_kept")
     return _single(keep_after_interval(tagged, KEY, F.col("_interval_s")))
 
 
@@ -513,19 +536,27 @@ def rule_matches(events: DataFrame, log: DataFrame, kinds: Sequence[str] = KINDS
     ``first_ts``.  Rule versions whose parameters cannot be used match nothing and are
     written with the reason to the folder ``report``.
     """
+    return version_matches(events, load_rule_versions(events.sparkSession, log, tuple(kinds)), kinds, report)
+
+
+def version_matches(events: DataFrame, versions: list[RuleVersion], kinds: Sequence[str], report: str | None = None, due: Due | None = None) -> DataFrame:
+    """As ``rule_matches``, for loaded rule versions; with ``due``, only the matches that are due."""
     spark = events.sparkSession
     problems: list = []
     found = []
+    find = MATCHES
+    if due:
+        find = MATCHES | {"absent": partial(_absent_matches, reached=due.upto), "deduplicate": partial(_dedup_matches, due=due)}
     with lenient_sql(spark):
-        versions = load_rule_versions(spark, log, tuple(kinds))
         for kind in kinds:
-            matches = MATCHES[kind](events, [v for v in versions if v.kind == kind], problems)
+            matches = find[kind](events, [v for v in versions if v.kind == kind], problems)
             if matches is not None:
                 found.append(matches.withColumn("kind", F.lit(kind)))
     sinks.write_replacing(_problem_frame(spark, problems), report or scratch_path(spark, "rule-problems"))
     none = spark.createDataFrame([], "rule_id string, version int, output string, kind string, a_offset long, b_offset long, "
                                      "ts timestamp, n long, first_ts timestamp")
-    return _union([none, *found])
+    out = _union([none, *found])
+    return out.where((F.unix_micros("ts") > due.after) & (F.unix_micros("ts") <= due.upto)) if due else out
 
 
 def evaluate_rules(spark: SparkSession, tables: str, report: str | None = None) -> DataFrame:
