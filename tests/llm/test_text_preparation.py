@@ -182,17 +182,19 @@ def test_languages_of_documents_not_learnt_from(spark):
     assert known.predict(None) == known.predict("12 !?") == ("und", 0.0)
 
 
-def test_backoff_scores(docs, texts):
+@pytest.mark.parametrize("sizes", [{}, {"most_listed": 40, "most_frequent": 8, "partition_pairs": 5000}, {"most_listed": 0}])
+def test_backoff_scores(docs, texts, sizes):
+    """Exact with any number of words listed for all tasks."""
     words = [(t or "").lower().split() for t in texts]
     one, two = Counter(w for x in words for w in x), Counter(p for x in words for p in zip(x, x[1:]))
     total = sum(one.values())
-    got = {r.doc_id: r for r in backoff_scoring.scores(docs).collect()}
+    got = {r.doc_id: r for r in backoff_scoring.scores(docs, **sizes).collect()}
     assert len(got) == len(texts)
     for i, x in enumerate(words):
         assert got[i].n_words == len(x)
         if x:
             want = math.log(one[x[0]] / total) + sum(math.log(two[a, b] / one[a]) if two[a, b] > 1 else math.log(0.4 * one[b] / total) for a, b in zip(x, x[1:]))
-            assert got[i].log_score / len(x) == pytest.approx(want / len(x), abs=0.05)
+            assert got[i].log_score == pytest.approx(want, abs=1e-6)
         else:
             assert got[i].log_score is None
 
