@@ -119,18 +119,19 @@ def test_benchmark_passages(spark, part_words):
     assert decontamination.scan(table, benchmark.limit(0)).where(decontamination.contaminated()).count() == 0
 
 
-def test_every_slot_is_within_one_block_of_its_share(spark):
-    units = [500, 251, 130, 100, 18, 1]
-    plan = mixing.schedule(spark.range(1).select(F.array(*map(F.lit, units)).alias("units")), 1000)
-    order = [r.pool for r in plan.orderBy("slot").collect()]
-    assert Counter(order) == dict(enumerate(units))
-    done = np.cumsum([[p == i for i in range(len(units))] for p in order], axis=0)
-    due = np.outer(np.arange(1, 1001), units) / 1000
+@pytest.mark.parametrize("weights", [[500, 251, 130, 100, 18, 1], [9.5] + [1.0] * 19, [i**0.5 for i in range(1, 101)]])
+def test_every_slot_is_within_one_block_of_its_share(spark, weights):
+    """The given weights hold over 10,000 slots, not only at first."""
+    pools = [(i, 64 * int(w / sum(weights) * 10_000 + 2), float(w)) for i, w in enumerate(weights)]
+    plan = mixing.schedule(spark.createDataFrame(pools, "pool long, n long, weight double")).where("on_target").orderBy("slot").collect()
+    assert [r.slot for r in plan] == list(range(len(plan))) and len(plan) >= 10_000
+    done = np.cumsum(np.array([r.pool for r in plan])[:, None] == np.arange(len(weights)), axis=0)
+    due = np.outer(np.arange(1, len(plan) + 1), weights) / sum(weights)
     assert np.abs(done - due).max() < 1
 
 
 def test_mix_places_every_document_once(docs, texts):
-    got = mixing.interleave(docs, {"s0": 1, "s2": 3, None: 1}, period=50, block_docs=2)
+    got = mixing.interleave(docs, {"s0": 1, "s2": 3, None: 1}, block_docs=2)
     rows = got.collect()
     assert len({r.mix_position for r in rows}) == len(rows) == len(texts)
     assert got.columns == [*docs.columns, "mix_slot", "mix_position", "on_target"]
