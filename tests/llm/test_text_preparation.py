@@ -130,6 +130,14 @@ def test_every_slot_is_within_one_block_of_its_share(spark, weights):
     assert np.abs(done - due).max() < 1
 
 
+def test_every_source_has_its_own_weight(spark):
+    """Of 150 sources of equal size each has had a block before any gets its second one."""
+    frame = spark.range(1500).select(F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 150).alias("source"))
+    rows = mixing.interleave(frame, mixing.square_root_weights(frame), block_docs=2).collect()
+    turns = {(r.mix_slot // 150, r.source) for r in rows}
+    assert len(turns) == 5 * 150 and all(r.on_target for r in rows)
+
+
 def test_mix_places_every_document_once(docs, texts):
     got = mixing.interleave(docs, {"s0": 1, "s2": 3, None: 1}, block_docs=2)
     rows = got.collect()

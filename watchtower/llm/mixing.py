@@ -29,8 +29,6 @@ from pyspark.sql import functions as F
 from watchtower.llm.tables import materialise, small_side
 
 BLOCK_DOCS = 64
-#: Sources beyond the largest ones share one weight.
-OWN_WEIGHTS = 100
 #: Documents that one task numbers together.
 BUCKET_DOCS = 1000
 #: Slots that the scheduler plans before it adds them to the others.
@@ -69,16 +67,9 @@ def schedule(pools: DataFrame, block_docs: int = BLOCK_DOCS) -> DataFrame:
     return held.select(F.inline(F.expr(_EDF.format(batch=BATCH_SLOTS, kind=kind, block_docs=block_docs))))
 
 
-def square_root_weights(docs: DataFrame, own: int = OWN_WEIGHTS) -> dict[str | None, float]:
-    """Weights in proportion to the square root of a source's documents; None stands for the rest.
-
-    At most ``own`` sources, the largest, get a weight of their own.
-    """
-    counts = docs.groupBy("source").count()
-    rows = counts.where(F.col("source").isNotNull()).orderBy(F.desc("count"), "source").limit(own).collect()
-    weights: dict[str | None, float] = {r["source"]: r["count"] ** 0.5 for r in rows}
-    rest = (counts.agg(F.sum("count")).first()[0] or 0) - sum(r["count"] for r in rows)
-    return weights | ({None: rest**0.5} if rest else {})
+def square_root_weights(docs: DataFrame) -> DataFrame:
+    """A row per source, null included: source and weight, the square root of its number of documents."""
+    return docs.groupBy("source").agg(F.sqrt(F.count(F.lit(1))).alias("weight"))
 
 
 def interleave(docs: DataFrame, weights: DataFrame | Mapping[str | None, float], block_docs: int = BLOCK_DOCS) -> DataFrame:
