@@ -189,6 +189,10 @@ def test_languages_of_documents_not_learnt_from(spark):
     mixed, share = known.predict(f"{rows[90][1]} {rows[91][1]} {rows[93][1]}")
     assert mixed == "aa" and 0.5 < share < 0.8
     assert known.predict(None) == known.predict("12 !?") == ("und", 0.0)
+    both = spark.createDataFrame([(1, f"{rows[90][1]} {rows[91][1]} {rows[93][1]}"), (2, None)], "doc_id long, text string")
+    first, second = language_id.predicted(both, known).orderBy("doc_id").collect()
+    assert [x.lang for x in first.languages] == ["aa", "bb"] and sum(x.share for x in first.languages) == pytest.approx(1)
+    assert (first.lang_pred, second.languages, second.lang_pred, second.score) == ("aa", [], "und", 0.0)
 
 
 @pytest.mark.parametrize("sizes", [{}, {"most_listed": 40, "most_frequent": 8, "partition_pairs": 5000}, {"most_listed": 0}])

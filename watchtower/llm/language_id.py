@@ -3,14 +3,14 @@
 Each language is a distribution over letter trigrams, learnt from labelled documents.  A
 text is taken as a mixture of languages: expectation-maximisation estimates the share of
 each.  Languages are added one at a time, as long as the gain in log-likelihood is above a
-penalty that grows with the logarithm of the text's length.  The predicted language is the
-one with the largest share, and the score is that share, lowered where the text is too
-short to tell the languages apart.
+penalty that grows with the logarithm of the text's length.  All languages found are kept
+with their shares.  The predicted language is the one with the largest share, and the score
+is that share, lowered where the text is too short to tell the languages apart.
 
 The distributions are learnt from about ``MAX_DOCUMENTS`` documents per language, drawn by a
 hash of their identifiers; every text is predicted as a whole.
 
-Defined cases: null texts and texts without a letter are ``und`` with score 0; documents
+Defined cases: null texts and texts without a letter have no languages and are ``und`` with score 0; documents
 without a language are never learnt from; if no language can be learnt every text is
 ``und``; repeated rows are predicted one by one; other columns are passed through, but for
 columns of the names that are added, which are replaced.
@@ -66,10 +66,11 @@ class Languages:
             shares = (parts / parts.sum(0)) @ counts / total
         return float(np.log(shares @ odds) @ counts), shares
 
-    def predict(self, text: str | None) -> tuple[str, float]:
+    def shares(self, text: str | None) -> tuple[list[tuple[str, float]], float]:
+        """The languages of a text with their shares, largest first, and how surely they are told apart."""
         found, counts = trigrams(text)
         if not len(found) or not self.names:
-            return UNKNOWN, 0.0
+            return [], 0.0
         odds = self.odds[:, found]
         alone = np.log(odds) @ counts
         best = int(alone.argmax())
@@ -84,9 +85,13 @@ class Languages:
                 break
             chosen, value, shares = [*chosen, i], gained, new_shares
             others.remove(i)
-        top = int(shares.argmax())
         sure = 1 / np.exp(np.minimum(alone - alone[best], 0)).sum()
-        return self.names[chosen[top]], float(shares[top] * sure)
+        return [(self.names[chosen[i]], float(shares[i])) for i in np.argsort(-shares, kind="stable")], float(sure)
+
+    def predict(self, text: str | None) -> tuple[str, float]:
+        """The main language of a text and its score."""
+        found, sure = self.shares(text)
+        return (found[0][0], found[0][1] * sure) if found else (UNKNOWN, 0.0)
 
 
 def learn(docs: DataFrame, most: int = MAX_DOCUMENTS) -> Languages:
@@ -114,17 +119,21 @@ def learn(docs: DataFrame, most: int = MAX_DOCUMENTS) -> Languages:
 
 
 def predicted(docs: DataFrame, languages: Languages) -> DataFrame:
-    """``docs`` with lang_pred and score."""
-    columns = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    rows = docs.select(besides_text(columns), "text", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"))
+    """``docs`` with languages (each with its share, largest first), lang_pred and score."""
+    columns = [c for c in docs.columns if c not in ("languages", "lang_pred", "score")]
+    rows = docs.select(besides_text(columns), "text", F.array().cast("array<struct<lang:string,share:double>>").alias("languages"), F.lit(0.0).alias("sure"))
+    kind = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
 
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [languages.predict(t) for t in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["row"], batch["text"], pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
+            found = [languages.shares(t) for t in batch["text"].to_pylist()]
+            held = [[{"lang": name, "share": share} for name, share in f[0]] for f in found]
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["text"], pa.array(held, kind), pa.array([f[1] for f in found], pa.float64())],
                                              names=batch.schema.names)
 
-    return rows.mapInArrow(tell, rows.schema).select(*unpacked(columns), "lang_pred", "score")
+    main = F.get("languages", F.lit(0))
+    return rows.mapInArrow(tell, rows.schema).select(*unpacked(columns), "languages", F.coalesce(main["lang"], F.lit(UNKNOWN)).alias("lang_pred"),
+                                                     F.coalesce(main["share"] * F.col("sure"), F.lit(0.0)).alias("score"))
 
 
 def held_out(doc_id: Column) -> Column:
