@@ -44,6 +44,8 @@ LISTED = 1 << 18
 FREQUENT = 1024
 #: Pairs that are counted in one partition.
 PARTITION_PAIRS = 4_000_000
+#: Documents whose pairs a task holds at a time.
+BATCH_DOCS = 2000
 
 _OTHER = np.uint64(1 << 63)
 _HALF = np.uint64(32)
@@ -143,10 +145,8 @@ def scores(docs: DataFrame, most_listed: int = LISTED, most_frequent: int = FREQ
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, (logs, after) = _Codes(listed.value), tables.value
-        for batch in batches:
+        for batch in (b.slice(at, BATCH_DOCS) for b in batches for at in range(0, b.num_rows, BATCH_DOCS)):
             docs_here = batch["doc_id"].to_numpy(zero_copy_only=False)
-            if not len(docs_here):
-                continue
             base, sizes, first, second = [], [], [], []
             for text in batch["text"].to_pylist():
                 codes = known.of(_words(text))
