@@ -32,9 +32,9 @@ from pyspark.sql import functions as F
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Characters of texts that are encoded together.
-HELD_CHARS = 2_000_000
+HELD_CHARS = 500_000
 #: Words whose pieces a task remembers, and their greatest length.
-REMEMBERED, REMEMBERED_LENGTH = 300_000, 64
+REMEMBERED, REMEMBERED_LENGTH = 200_000, 64
 _CHARACTERS = 0x110000
 _NEVER = np.iinfo(np.int64).max
 
@@ -259,7 +259,8 @@ def decoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array([sent.value.decode(ids or []) for ids in batch["ids"].to_pylist()], pa.string())
+            # One row's ids at a time become Python numbers, which take ten times their room.
+            texts = pa.array([sent.value.decode(ids.values.to_pylist() if ids.is_valid else []) for ids in batch["ids"]], pa.string())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], texts], names=["doc_id", "ids", "text"])
 
     rows = rows.select("doc_id", "ids")
