@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = [
-    "security_events", "event_messages", "rule_log", "rule_messages", "assets", "indicators", "events", "customer",
+    "security_events", "event_messages", "rule_log", "rule_messages", "assets", "indicators", "events", "customer", "drill_events",
 ]
 
 

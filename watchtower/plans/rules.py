@@ -6,9 +6,11 @@ with predicates as Spark SQL text over event columns.  The log is replayed per r
 rule versions themselves (a small table), whose predicates are compiled into Column
 expressions; events never leave the executors.
 
-Evaluation shares one scan among many rules: every event is tagged with the array of
-rule versions it is visible to and matches, and that array is exploded.  Stateful kinds
-then run their keyed operator once over all versions, keyed by (rule, version, key).
+Evaluation shares one scan among many rules.  Filter rules that demand a value of a column
+are looked up by it, so an event only meets rules that it may match (``rule_index``).  For
+other rules every event is tagged with the array of rule versions it is visible to and
+matches, and that array is exploded.  Stateful kinds then run their keyed operator once over
+all versions, keyed by (rule, version, key).
 """
 
 from __future__ import annotations
@@ -21,11 +23,14 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegralType, StringType, StructField, StructType
 
+from watchtower.operators.chains import Step, chain_matches
 from watchtower.operators.dedup import keep_after_interval
 from watchtower.operators.joins import interval_join
 from watchtower.operators.ordinal import first_later, positions
 from watchtower.operators.windows import sliding_distinct, sliding_time
+from watchtower.plans.rule_index import CONSTANTS, only_compares, split_predicate
 from watchtower.session import scratch_path
 from watchtower.sources.ingest import whole_json
 from watchtower.sources import sinks
@@ -49,9 +54,6 @@ PARAMETERS = {
     "window_join": {"on": "columns", "left_window_s": "number", "right_window_s": "number"},
 }
 
-# Rule versions compiled into one scan of the events; more versions run as more scans.
-RULES_PER_SCAN = 200
-
 
 def dedup_log(log: DataFrame) -> DataFrame:
     """One row per message identity (rule_id, seq); repeated deliveries are copies."""
@@ -212,10 +214,10 @@ def longest_window(versions: list[RuleVersion]) -> int:
 
 @contextmanager
 def lenient_sql(spark: SparkSession) -> Iterator[None]:
-    """Compile rule predicates so that a row's evaluation error gives null, not a failure.
+    """Compile rule predicates so that invalid casts, division by zero and overflow give null, not an error.
 
-    With ANSI mode off while a predicate is parsed and analysed, invalid casts,
-    division by zero and overflow yield null, which a filter treats as false.
+    That only makes the part of a predicate null in which they happen; ``compile_predicate``
+    handles the errors that remain.
     """
     old = spark.conf.get("spark.sql.ansi.enabled")
     spark.conf.set("spark.sql.ansi.enabled", "false")
@@ -229,33 +231,40 @@ _PROBES: dict = {}
 
 
 def _schema_probe(events: DataFrame) -> DataFrame:
-    """An empty DataFrame with the events' schema: analysing a predicate against it is cheap."""
+    """An empty DataFrame with the events' schema and a rule's constants: analysing a predicate against it is cheap."""
     key = (id(events.sparkSession), events.schema.json())
     if key not in _PROBES:
         _PROBES.clear()  # only the latest is used again
-        _PROBES[key] = events.sparkSession.createDataFrame([], events.schema)
+        _PROBES[key] = events.sparkSession.createDataFrame([], StructType([*events.schema, StructField(CONSTANTS, ArrayType(StringType()))]))
     return _PROBES[key]
 
 
+def _true(predicate: Column) -> Column:
+    """Whether ``predicate`` is true; false if it is null or its evaluation fails on the row.
+
+    Some functions fail whatever the session's settings are, such as a match with a broken
+    pattern from a column.  ``try_to_binary`` gives null for any failure in its argument.
+    """
+    return F.coalesce(F.try_to_binary(predicate.cast("boolean").cast("string"), F.lit("utf-8")) == F.lit(b"true"), F.lit(False))
+
+
 def compile_predicate(events: DataFrame, text) -> tuple[Column | None, str | None]:
     """A rule predicate as a boolean Column, or the reason it cannot be used."""
     if not isinstance(text, str) or not text.strip():
         return None, "missing predicate"
     try:
-        pred = F.expr(text)
+        plain = only_compares(text, {c.lower() for c in events.columns})
+        pred = F.coalesce(F.expr(text).cast("boolean"), F.lit(False)) if plain else _true(F.expr(text))
         _schema_probe(events).where(pred).schema  # analyse now: unknown columns and bad syntax raise here
-        return F.coalesce(pred.cast("boolean"), F.lit(False)), None
+        return pred, None
     except Exception as exc:
         return None, (str(exc).strip() or type(exc).__name__).splitlines()[0][:300]
 
 
-def _chunks(items: list, size: int) -> Iterator[list]:
-    for i in range(0, len(items), size):
-        yield items[i : i + size]
-
-
-def _tag_scan(events: DataFrame, tags: list[Column], cols: list[str]) -> DataFrame:
+def _tag_scan(events: DataFrame, tags: list[Column], cols: list[str]) -> DataFrame | None:
     """One scan of ``events``: explode the non-null entries of ``tags`` (structs)."""
+    if not tags:
+        return None
     tagged = events.select(*cols, F.explode(F.array_compact(F.array(*tags))).alias("_rule"))
     return tagged.select(*cols, "_rule.*")
 
@@ -271,20 +280,46 @@ def _union(frames: list[DataFrame]) -> DataFrame | None:
 
 
 def _filter_matches(events: DataFrame, versions: list[RuleVersion], problems: list) -> DataFrame | None:
-    frames = []
-    for chunk in _chunks(versions, RULES_PER_SCAN):
-        tags = []
-        for v in chunk:
-            pred, err = compile_predicate(events, v.params.get("where")) if not v.error else (None, v.error)
-            if err:
-                problems.append((v.rule_id, v.version, err))
-                continue
-            tag = F.struct(F.lit(v.rule_id).alias("rule_id"), F.lit(v.version).alias("version"),
-                           F.lit(v.output).cast("string").alias("output"))
+    """Matches of filter rules: those that demand a value of a column by a join on it, the others by testing every event."""
+    kinds = {f.name.lower(): "text" if isinstance(f.dataType, StringType) else "number" for f in events.schema
+             if isinstance(f.dataType, (StringType, IntegralType))}
+    compiled: dict[str, tuple[Column | None, str | None]] = {}
+    tags, looked_up = [], []
+    for v in versions:
+        where = v.params.get("where")
+        test = split_predicate(where, kinds) if isinstance(where, str) and not v.error else None
+        text = where if test is None or test.column is None else test.text
+        if v.error is None and text not in compiled:
+            compiled[text] = compile_predicate(events, text)
+        pred, err = compiled[text] if v.error is None else (None, v.error)
+        if err:
+            problems.append((v.rule_id, v.version, err if text == where else compile_predicate(events, where)[1] or err))
+        elif text != where:
+            spans = [(start, end) for start, end, enabled in v.windows if enabled]
+            looked_up.append((v.rule_id, v.version, v.output, v.streams, spans, test.column, test.value, list(compiled).index(text), list(test.constants)))
+        else:
+            tag = F.struct(F.lit(v.rule_id).alias("rule_id"), F.lit(v.version).alias("version"), F.lit(v.output).cast("string").alias("output"))
             tags.append(F.when(v.visible(F.col("ts")) & pred, tag))
-        if tags:
-            frames.append(_tag_scan(events, tags, ["ingest_offset", "event_id", "ts"]))
-    return _union(frames)
+    found = [_tag_scan(events, tags, ["ingest_offset", "event_id", "ts"]), _looked_up_matches(events, looked_up, [c for c, _ in compiled.values()])]
+    return _union([f for f in found if f is not None])
+
+
+def _looked_up_matches(events: DataFrame, rules: list[tuple], tests: list[Column | None]) -> DataFrame | None:
+    """Matches of rules that each demand a value of a column, which Spark joins with the events that have it."""
+    if not rules:
+        return None
+    table = events.sparkSession.createDataFrame(
+        rules, "rule_id string, version int, output string, _streams array<string>, _spans array<struct<start:long,end:long>>, "
+               f"_column string, _value string, _test int, {CONSTANTS} array<string>")
+    columns = sorted({r[5] for r in rules})
+    values = F.array(*[F.struct(F.lit(c).alias("_column"), F.col(c).cast("string").alias("_value")) for c in columns])
+    met = events.withColumn("_held", F.explode(values)).select(*events.columns, "_held.*").join(table, ["_column", "_value"])
+    time = F.unix_micros("ts")
+    visible = F.array_contains("_streams", F.col("data_source")) & F.exists("_spans", lambda s: (time >= s["start"]) & (s["end"].isNull() | (time < s["end"])))
+    matches = F.lit(False)
+    for i in sorted({r[7] for r in rules}, reverse=True):
+        matches = F.when(F.col("_test") == i, tests[i]).otherwise(matches)
+    return met.where(visible & matches).select("ingest_offset", "event_id", "ts", "rule_id", "version", "output")
 
 
 def _problem_frame(spark: SparkSession, problems: list) -> DataFrame:
@@ -346,10 +381,10 @@ def _step_predicates(events: DataFrame, v: RuleVersion, names: tuple[str, ...])
         return None, v.error
     steps = v.params.get("steps")
     preds = []
-    if names == ("s1", "s2"):
-        if not isinstance(steps, list) or len(steps) < 2:
-            return None, "steps must list two predicates"
-        texts = [s.get("where") if isinstance(s, dict) else None for s in steps[:2]]
+    if names and names[0] == "s1":
+        if not isinstance(steps, list) or len(steps) != len(names):
+            return None, "steps must list at least two predicates"
+        texts = [s.get("where") if isinstance(s, dict) else None for s in steps]
     else:
         texts = [v.params.get(n) for n in names]
     for t in texts:
@@ -369,43 +404,53 @@ def _keyed_tags(events, versions, problems, names, numbers=(), value=None, requi
     otherwise every visible event of the version is tagged.  Events with a null in
     their key are left out unless ``null_keys`` is set.
     """
-    frames = []
-    for chunk in _chunks(versions, RULES_PER_SCAN):
-        tags = []
-        for v in chunk:
-            err = _parameter_problem(v, events.columns)
-            preds, err = (None, err) if err else _step_predicates(events, v, names)
-            if err:
-                problems.append((v.rule_id, v.version, err))
-                continue
-            key = _by_key(v.params["on" if v.kind == "window_join" else "by"], null_keys)
-            ends = [end for _, end, _ in v.windows]
-            fields = [F.lit(v.rule_id).alias("rule_id"), F.lit(v.version).alias("version"),
-                      F.lit(v.output).cast("string").alias("output"), key.alias("_key"),
-                      F.lit(None if None in ends else max(ends)).cast("long").alias("_end_us")]
-            fields += [p.alias(f"_{n}") for n, p in zip(names, preds)]
-            fields += [F.lit(v.params[n]).cast("long").alias(f"_{n}") for n in numbers]
-            if value:
-                fields.append(F.col(v.params[value]).cast("string").alias("_v"))
-            cond = v.visible(F.col("ts")) & key.isNotNull()
-            if require_any:
-                cond = cond & reduce(Column.__or__, preds)
-            tags.append(F.when(cond, F.struct(*fields)))
-        if tags:
-            frames.append(_tag_scan(events, tags, ["ingest_offset", "ts"]))
-    return _union(frames)
+    tags = []
+    for v in versions:
+        err = _parameter_problem(v, events.columns)
+        preds, err = (None, err) if err else _step_predicates(events, v, names)
+        if err:
+            problems.append((v.rule_id, v.version, err))
+            continue
+        key = _by_key(v.params["on" if v.kind == "window_join" else "by"], null_keys)
+        ends = [end for _, end, _ in v.windows]
+        fields = [F.lit(v.rule_id).alias("rule_id"), F.lit(v.version).alias("version"),
+                  F.lit(v.output).cast("string").alias("output"), key.alias("_key"),
+                  F.lit(None if None in ends else max(ends)).cast("long").alias("_end_us")]
+        fields += [p.alias(f"_{n}") for n, p in zip(names, preds)]
+        fields += [F.lit(v.params[n]).cast("long").alias(f"_{n}") for n in numbers]
+        if value:
+            fields.append(F.col(v.params[value]).cast("string").alias("_v"))
+        cond = v.visible(F.col("ts")) & key.isNotNull()
+        if require_any:
+            cond = cond & reduce(Column.__or__, preds)
+        tags.append(F.when(cond, F.struct(*fields)))
+    return _tag_scan(events, tags, ["ingest_offset", "ts"])
+
+
+def _by_number_of_steps(versions: list[RuleVersion]) -> Iterator[tuple[tuple[str, ...], list[RuleVersion]]]:
+    """The versions of pattern rules with the names s1, s2 and so on of their steps, of which there are at least two."""
+    count = lambda v: max(2, len(steps)) if isinstance(steps := v.params.get("steps"), list) else 2
+    for n in sorted({count(v) for v in versions}):
+        yield tuple(f"s{i + 1}" for i in range(n)), [v for v in versions if count(v) == n]
 
 
 def _followed_by_matches(events, versions, problems) -> DataFrame | None:
-    tagged = _keyed_tags(events, versions, problems, ("s1", "s2"), ["within_s"])
-    if tagged is None:
-        return None
-    m = first_later(tagged, KEY, F.col("_s1"), F.col("_s2"))
-    within = F.unix_micros("b_ts") - F.unix_micros("a_ts") <= F.col("a__within_s") * 1_000_000
-    return m.where(within).select(
-        "rule_id", "version", F.col("a_output").alias("output"),
-        F.col("a_ingest_offset").alias("a_offset"), F.col("b_ingest_offset").alias("b_offset"), F.col("b_ts").alias("ts"),
-    )
+    """Every first event with the earliest later events that meet the other steps in turn."""
+    found = []
+    for names, own in _by_number_of_steps(versions):
+        tagged = _keyed_tags(events, own, problems, names, ["within_s"])
+        if tagged is None:
+            continue
+        if len(names) == 2:
+            m = first_later(tagged, KEY, F.col("_s1"), F.col("_s2"))
+            m = m.select("rule_id", "version", F.col("a_output").alias("output"), F.col("a__within_s").alias("_within_s"), F.col("a_ts").alias("_a_ts"),
+                         F.col("a_ingest_offset").alias("a_offset"), F.col("b_ingest_offset").alias("b_offset"), F.col("b_ts").alias("ts"))
+        else:
+            m = chain_matches(tagged, [Step(n, f"_{n}", {k: f"s1.{k}" for k in KEY} if n != "s1" else {}) for n in names])
+            m = m.select("s1.rule_id", "s1.version", "s1.output", "s1._within_s", F.col("s1.ts").alias("_a_ts"),
+                         F.col("s1.ingest_offset").alias("a_offset"), F.col(f"{names[-1]}.ingest_offset").alias("b_offset"), F.col(f"{names[-1]}.ts").alias("ts"))
+        found.append(m.where(F.unix_micros("ts") - F.unix_micros("_a_ts") <= F.col("_within_s") * 1_000_000).drop("_within_s", "_a_ts"))
+    return _union(found)
 
 
 def evaluate_followed_by_rules(spark: SparkSession, tables: str, report: str | None = None) -> DataFrame:
@@ -427,16 +472,19 @@ def evaluate_followed_by_rules(spark: SparkSession, tables: str, report: str | N
 
 
 def _sequence_matches(events, versions, problems) -> DataFrame | None:
-    """s1 immediately followed by s2 among a version's visible events of the same key."""
-    tagged = _keyed_tags(events, versions, problems, ("s1", "s2"), ["within_s"], require_any=False)
-    if tagged is None:
-        return None
-    p = positions(tagged, KEY)
-    a = p.where("_s1").select(*KEY, "output", "_within_s", (F.col("pos") + 1).alias("pos"),
-                              F.col("ingest_offset").alias("a_offset"), F.col("ts").alias("a_ts"))
-    b = p.where("_s2").select(*KEY, "pos", F.col("ingest_offset").alias("b_offset"), "ts")
-    m = a.join(b, KEY + ["pos"]).where(F.unix_micros("ts") - F.unix_micros("a_ts") <= F.col("_within_s") * 1_000_000)
-    return m.select("rule_id", "version", "output", "a_offset", "b_offset", "ts")
+    """Neighbours among a version's visible events of the same key that meet its steps in turn."""
+    found = []
+    for names, own in _by_number_of_steps(versions):
+        tagged = _keyed_tags(events, own, problems, names, ["within_s"], require_any=False)
+        if tagged is None:
+            continue
+        p = positions(tagged, KEY)
+        m = p.where("_s1").select(*KEY, "output", "_within_s", "pos", F.col("ingest_offset").alias("a_offset"), F.col("ts").alias("a_ts"))
+        for i, name in enumerate(names[1:], 1):
+            b = p.where(f"_{name}").select(*KEY, (F.col("pos") - i).alias("pos"), F.col("ingest_offset").alias("b_offset"), "ts")
+            m = m.drop("b_offset", "ts").join(b, [*KEY, "pos"])
+        found.append(m.where(F.unix_micros("ts") - F.unix_micros("a_ts") <= F.col("_within_s") * 1_000_000))
+    return _union([m.select("rule_id", "version", "output", "a_offset", "b_offset", "ts") for m in found])
 
 
 def _threshold_matches(events, versions, problems) -> DataFrame | None:
