@@ -19,8 +19,9 @@ import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, StringType, StructField, StructType
@@ -156,6 +157,11 @@ class RuleVersion:
     windows: list[tuple] = field(default_factory=list)  # (from_us, to_us or None, enabled)
     error: str | None = None
 
+    def end(self) -> int | None:
+        """When the version ends (epoch µs), if it does."""
+        ends = [end for _, end, _ in self.windows]
+        return None if None in ends else max(ends)
+
     def visible(self, ts: Column) -> Column:
         """Events of its streams inside one of its enabled intervals."""
         spans = None
@@ -173,14 +179,42 @@ class RuleVersion:
 
 @dataclass
 class Due:
-    """The matches that a continuous job decides now: later than ``after``, up to ``upto`` (epoch µs).
+    """The matches that a continuous job decides now, later than ``after`` and up to ``upto`` (epoch µs), and its state.
 
-    ``kept`` holds what deduplicate rules kept before: rule_id, version and a_offset.
+    The state is what rules remember: for every kind of rule the events that it tagged, with
+    the rule version and key, as long as the rule's own window reaches back to them.  Each
+    micro-batch writes it to a folder of its own under ``root``; ``earlier`` is the number of
+    the last one that did.
     """
 
     after: int
     upto: int
-    kept: DataFrame
+    root: str
+    batch_id: int
+    earlier: int | None = None
+
+    def recalled(self, name: str, tagged: DataFrame, versions: list[RuleVersion], numbers: Sequence[str]) -> DataFrame:
+        """``tagged`` together with the earlier events that the rule versions still remember."""
+        if self.earlier is None:
+            return tagged
+        spark = tagged.sparkSession
+        try:
+            stored = spark.read.schema(tagged.schema).parquet(f"{self.root}/{name}/batch_id={self.earlier}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return tagged  # no rule of this kind was there yet
+        # A version may have ended since its events were tagged.
+        ends = [(v.rule_id, v.version, v.end()) for v in versions]
+        stored = stored.drop("_end_us").join(F.broadcast(spark.createDataFrame(ends, "rule_id string, version int, _end_us long")), ["rule_id", "version"])
+        width = reduce(F.greatest, [F.col(f"_{n}") for n in numbers if n.endswith("_s")], F.lit(0))
+        return tagged.unionByName(stored.where(F.unix_micros("ts") >= self.after - width * 1_000_000))
+
+    def remembered(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` after they were written as state."""
+        path = f"{self.root}/{name}/batch_id={self.batch_id}"
+        rows.write.mode("overwrite").parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def load_rule_versions(spark: SparkSession, log: DataFrame, kinds: tuple[str, ...] = KINDS) -> list[RuleVersion]:
@@ -395,14 +429,15 @@ def _step_predicates(events: DataFrame, v: RuleVersion, names: tuple[str, ...])
     return preds, None
 
 
-def _keyed_tags(events, versions, problems, names, numbers=(), value=None, require_any=True, null_keys=False):
+def _keyed_tags(events, versions, problems, names, numbers=(), value=None, require_any=True, null_keys=False, due=None):
     """Tag events with (rule_id, version, output, key, step flags) for each version.
 
     ``names`` are the predicates, ``numbers`` parameters to carry along as ``_<name>``,
     and ``value`` the parameter naming a column whose value becomes ``_v``.  With
     ``require_any`` an event is tagged only when one of the named predicates holds;
     otherwise every visible event of the version is tagged.  Events with a null in
-    their key are left out unless ``null_keys`` is set.
+    their key are left out unless ``null_keys`` is set.  With ``due``, what the versions
+    remember of earlier events is added.
     """
     tags = []
     for v in versions:
@@ -412,10 +447,9 @@ def _keyed_tags(events, versions, problems, names, numbers=(), value=None, requi
             problems.append((v.rule_id, v.version, err))
             continue
         key = _by_key(v.params["on" if v.kind == "window_join" else "by"], null_keys)
-        ends = [end for _, end, _ in v.windows]
         fields = [F.lit(v.rule_id).alias("rule_id"), F.lit(v.version).alias("version"),
                   F.lit(v.output).cast("string").alias("output"), key.alias("_key"),
-                  F.lit(None if None in ends else max(ends)).cast("long").alias("_end_us")]
+                  F.lit(v.end()).cast("long").alias("_end_us")]
         fields += [p.alias(f"_{n}") for n, p in zip(names, preds)]
         fields += [F.lit(v.params[n]).cast("long").alias(f"_{n}") for n in numbers]
         if value:
@@ -424,7 +458,13 @@ def _keyed_tags(events, versions, problems, names, numbers=(), value=None, requi
         if require_any:
             cond = cond & reduce(Column.__or__, preds)
         tags.append(F.when(cond, F.struct(*fields)))
-    return _tag_scan(events, tags, ["ingest_offset", "ts"])
+    tagged = _tag_scan(events, tags, ["ingest_offset", "ts"])
+    if tagged is None or due is None:
+        return tagged
+    kind = versions[0].kind
+    rows = due.recalled(f"{kind}-{len(names)}", tagged, versions, numbers)
+    # Deduplicating rules only remember what they kept.
+    return rows if kind == "deduplicate" else due.remembered(f"{kind}-{len(names)}", rows)
 
 
 def _by_number_of_steps(versions: list[RuleVersion]) -> Iterator[tuple[tuple[str, ...], list[RuleVersion]]]:
@@ -434,11 +474,11 @@ def _by_number_of_steps(versions: list[RuleVersion]) -> Iterator[tuple[tuple[str
         yield tuple(f"s{i + 1}" for i in range(n)), [v for v in versions if count(v) == n]
 
 
-def _followed_by_matches(events, versions, problems) -> DataFrame | None:
+def _followed_by_matches(events, versions, problems, due=None) -> DataFrame | None:
     """Every first event with the earliest later events that meet the other steps in turn."""
     found = []
     for names, own in _by_number_of_steps(versions):
-        tagged = _keyed_tags(events, own, problems, names, ["within_s"])
+        tagged = _keyed_tags(events, own, problems, names, ["within_s"], due=due)
         if tagged is None:
             continue
         if len(names) == 2:
@@ -471,11 +511,11 @@ def evaluate_followed_by_rules(spark: SparkSession, tables: str, report: str | N
     return out.select("rule_id", "version", "a_offset", "b_offset", "ts")
 
 
-def _sequence_matches(events, versions, problems) -> DataFrame | None:
+def _sequence_matches(events, versions, problems, due=None) -> DataFrame | None:
     """Neighbours among a version's visible events of the same key that meet its steps in turn."""
     found = []
     for names, own in _by_number_of_steps(versions):
-        tagged = _keyed_tags(events, own, problems, names, ["within_s"], require_any=False)
+        tagged = _keyed_tags(events, own, problems, names, ["within_s"], require_any=False, due=due)
         if tagged is None:
             continue
         p = positions(tagged, KEY)
@@ -487,18 +527,18 @@ def _sequence_matches(events, versions, problems) -> DataFrame | None:
     return _union([m.select("rule_id", "version", "output", "a_offset", "b_offset", "ts") for m in found])
 
 
-def _threshold_matches(events, versions, problems) -> DataFrame | None:
+def _threshold_matches(events, versions, problems, due=None) -> DataFrame | None:
     """Events at which a key's count over the rule's window reaches the minimum, with the count ``n``."""
-    tagged = _keyed_tags(events, versions, problems, ("where",), ["window_s", "min_count"])
+    tagged = _keyed_tags(events, versions, problems, ("where",), ["window_s", "min_count"], due=due)
     if tagged is None:
         return None
     scored = sliding_time(tagged, KEY, F.col("_window_s"), {"n": F.lit(1)})
     return _single(scored.withColumn("n", F.coalesce("n", F.lit(0).cast("long"))).where("n >= _min_count"), "n")
 
 
-def _distinct_threshold_matches(events, versions, problems) -> DataFrame | None:
+def _distinct_threshold_matches(events, versions, problems, due=None) -> DataFrame | None:
     """Events at which the number of different values over the rule's window reaches the minimum."""
-    tagged = _keyed_tags(events, versions, problems, (), ["window_s", "min_distinct"], value="distinct", require_any=False)
+    tagged = _keyed_tags(events, versions, problems, (), ["window_s", "min_distinct"], value="distinct", require_any=False, due=due)
     if tagged is None:
         return None
     return _single(sliding_distinct(tagged, KEY, F.col("_window_s"), "_v", "n").where("n >= _min_distinct"), "n")
@@ -510,16 +550,16 @@ def _single(matches: DataFrame, *more: str) -> DataFrame:
                           F.lit(None).cast("long").alias("b_offset"), "ts", *more)
 
 
-def _absent_matches(events, versions, problems, reached: int | None = None) -> DataFrame | None:
+def _absent_matches(events, versions, problems, due=None) -> DataFrame | None:
     """First events whose expected event did not follow by the deadline, which ``ts`` holds.
 
     A deadline counts once the events have reached it, and only while the version lasts.
-    ``reached`` is the time (epoch µs) that they have reached, by default that of the last event.
+    Without ``due`` they have reached the time of the last event.
     """
-    tagged = _keyed_tags(events, versions, problems, ("first", "missing"), ["within_s"])
+    tagged = _keyed_tags(events, versions, problems, ("first", "missing"), ["within_s"], due=due)
     if tagged is None:
         return None
-    as_of = F.unix_micros(F.lit(events.agg(F.max("ts")).scalar())) if reached is None else F.lit(reached)
+    as_of = F.unix_micros(F.lit(events.agg(F.max("ts")).scalar())) if due is None else F.lit(due.upto)
     m = first_later(tagged, KEY, F.col("_first"), F.col("_missing"), how="left")
     deadline = F.unix_micros("a_ts") + F.col("a__within_s") * 1_000_000
     gone = F.col("b_ingest_offset").isNull() | (F.unix_micros("b_ts") > deadline)
@@ -529,22 +569,19 @@ def _absent_matches(events, versions, problems, reached: int | None = None) -> D
                     F.lit(None).cast("long").alias("b_offset"), F.timestamp_micros(deadline).alias("ts"), F.col("a_ts").alias("first_ts"))
 
 
-def _dedup_matches(events, versions, problems, due: Due | None = None) -> DataFrame | None:
-    """Events kept by each deduplicate version; of those before ``due``, only the kept ones count."""
-    tagged = _keyed_tags(events, versions, problems, (), ["interval_s"], require_any=False, null_keys=True)
+def _dedup_matches(events, versions, problems, due=None) -> DataFrame | None:
+    """Events kept by each deduplicate version."""
+    tagged = _keyed_tags(events, versions, problems, (), ["interval_s"], require_any=False, null_keys=True, due=due)
     if tagged is None:
         return None
-    if due:
-        event = ["rule_id", "version", "ingest_offset"]
-        kept = due.kept.select("rule_id", "version", F.col("a_offset").alias("ingest_offset"), F.lit(True).alias("_kept"))
-        tagged = tagged.join(kept, event, "left").where((F.unix_micros("ts") > due.after) | F.col("_kept")).drop("_kept")
-    return _single(keep_after_interval(tagged, KEY, F.col("_interval_s")))
+    kept = keep_after_interval(tagged, KEY, F.col("_interval_s"))
+    return _single(due.remembered("deduplicate-0", kept) if due else kept)
 
 
-def _window_join_matches(events, versions, problems) -> DataFrame | None:
+def _window_join_matches(events, versions, problems, due=None) -> DataFrame | None:
     """Pairs of left and right events on equal keys, the earlier one still in its side's window."""
     widths = ["left_window_s", "right_window_s"]
-    tagged = _keyed_tags(events, versions, problems, ("left", "right"), widths)
+    tagged = _keyed_tags(events, versions, problems, ("left", "right"), widths, due=due)
     if tagged is None:
         return None
     usable = [v for v in versions if not _parameter_problem(v, events.columns)]
@@ -559,7 +596,7 @@ def _window_join_matches(events, versions, problems) -> DataFrame | None:
     return pairs.select("rule_id", "version", "output", "a_offset", "b_offset", F.greatest("a_ts", "b_ts").alias("ts"))
 
 
-def _single_filter_matches(events, versions, problems) -> DataFrame | None:
+def _single_filter_matches(events, versions, problems, due=None) -> DataFrame | None:
     found = _filter_matches(events, versions, problems)
     return None if found is None else _single(found)
 
@@ -588,16 +625,13 @@ def rule_matches(events: DataFrame, log: DataFrame, kinds: Sequence[str] = KINDS
 
 
 def version_matches(events: DataFrame, versions: list[RuleVersion], kinds: Sequence[str], report: str | None = None, due: Due | None = None) -> DataFrame:
-    """As ``rule_matches``, for loaded rule versions; with ``due``, only the matches that are due."""
+    """As ``rule_matches``, for loaded rule versions; with ``due``, only the matches that are due, of new and remembered events."""
     spark = events.sparkSession
     problems: list = []
     found = []
-    find = MATCHES
-    if due:
-        find = MATCHES | {"absent": partial(_absent_matches, reached=due.upto), "deduplicate": partial(_dedup_matches, due=due)}
     with lenient_sql(spark):
         for kind in kinds:
-            matches = find[kind](events, [v for v in versions if v.kind == kind], problems)
+            matches = MATCHES[kind](events, [v for v in versions if v.kind == kind], problems, due)
             if matches is not None:
                 found.append(matches.withColumn("kind", F.lit(kind)))
     sinks.write_replacing(_problem_frame(spark, problems), report or scratch_path(spark, "rule-problems"))
