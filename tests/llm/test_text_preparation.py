@@ -167,6 +167,41 @@ def test_words_that_give_a_person_away(spark):
     assert clean[10] == rows[10]
 
 
+def test_disclosing_words_equal_brute_force(spark):
+    """Made-up people and words, some named only once, some far from their address or in documents without it."""
+    rng = random.Random(12)
+    people = [(f"name{i}", f"p{i}@corp.example", rng.randint(1, 6)) for i in range(12)]
+    texts = []
+    for name, address, times in people:
+        texts += [f"{name} {sentence(rng, 40)} {address} {sentence(rng, 3)}" for _ in range(times)] + [f"{sentence(rng, 5)} {name.upper()}"] * (times > 4)
+    texts += [sentence(rng, 30) for _ in range(150)] + ["10.0.0.1 all", "10.0.0.1 10.0.0.2 all", None, "", "p1@corp.example p2@corp.example"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("spans", F.lit("own"))
+    rows = frame.select("doc_id", privacy.base_spans(F.coalesce("text", F.lit(""))).alias("base")).collect()
+    base = {r.doc_id: r.base for r in rows}
+    words, entities = {}, {}
+    for i, text in enumerate(texts):
+        for s in reversed(base[i]):
+            text = text[: s.start] + " " * (s.end - s.start) + text[s.end :]
+            entities.setdefault((s.kind, s.value), set()).add(i)
+        for w in (text or "").lower().split():
+            words.setdefault(w, set()).add(i)
+    total = len(texts)
+    share = lambda w, e: math.log(max(len(w & e), 1e-9) * total / (len(e) * len(w))) / math.log(total / len(e))
+    want = {w for w, docs in words.items() if any(share(docs, e) >= 0.9 - 1e-9 for e in entities.values())}
+    got = {texts[r.doc_id][t.start : t.end].lower() for r in privacy.personal_data(frame).collect() for t in r.terms}
+    assert got == want and {name for name, _, times in people if times < 5} <= want
+    assert privacy.sanitised(frame).where("spans = 'own'").count() == total
+
+
+def test_a_long_log_of_addresses(spark):
+    """Made-up log lines, each with an address and words of its own."""
+    log = "\n".join(f"10.{i // 65536}.{i // 256 % 256}.{i % 256} user{i} GET /page{i}" for i in range(10_000))
+    frame = spark.createDataFrame([(1, log), (2, "user7 left"), (3, "nothing here")], "doc_id long, text string")
+    found = {r.doc_id: (len(r.base), len(r.terms)) for r in privacy.personal_data(frame).collect()}
+    assert found[1][0] == 10_000 and found[1][1] >= 29_999
+    assert found[3] == (0, 0)
+
+
 def test_quality_of_documents_not_learnt_from(spark):
     rng = random.Random(5)
     good = [sentence(rng, 50) for _ in range(150)]

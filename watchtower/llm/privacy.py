@@ -1,33 +1,37 @@
 """Personal data in text, and the words that give it away.
 
 Four kinds of personal data are found by pattern: e-mail addresses, IP addresses, payment
-cards (Luhn check) and phone numbers.  Removing them is not enough when a word beside them
-points at the same person in every document.  How much a word discloses is measured over
-the whole corpus: with n documents naming an entity, m documents holding a word and c
-documents in which the word stands near the entity, out of N documents,
+cards (Luhn check) and phone numbers.  Removing them is not enough when a word, such as a
+name, points at the same person.  How much a word discloses is measured over the whole
+corpus: with n documents naming an entity, m documents holding a word and c documents with
+both, out of N documents,
 
     disclosed share = log(c * N / (n * m)) / log(N / n)
 
 is the part of the entity's information content that the word reveals (1: the word never
-occurs without it).  Words above a threshold are sanitised where they stand near the entity.
+occurs without it).  Words above a threshold are sanitised wherever they stand, also far from
+the entity and in documents that do not name it.  A word that only occurs in one document
+which names somebody always counts as disclosing.
 
-Defined cases: null text counts as empty; texts without personal data gain no spans; rows
-that repeat a document count once each; documents of one identifier but different text are
-kept apart; an empty table gives an empty result; other columns are not read.
+Entities named in exactly the same documents disclose the same words and are counted as one,
+so a long list of addresses costs no more than a single one.
+
+Defined cases: null text counts as empty; texts of any length are read whole, in time
+proportional to their length; rows that repeat a document count once each; an empty table
+gives an empty result; other columns are not read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtower.llm.tables import materialise, small_side
 
 KINDS = ("email", "ip", "card", "phone", "term")
-#: Code points on each side of personal data in which words are looked at.
-NEAR = 64
-#: Documents in which a word must stand near an entity before it can disclose it.
-MIN_DOCUMENTS = 3
 DISCLOSED_SHARE = 0.9
 
 # Runs are taken whole, so a run that leads nowhere is read once, not once from each of its characters.
@@ -41,87 +45,104 @@ UP_TO_255 = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
 
+#: Numbers that are added up before their sums join the others: a longer list would be copied once for each number.
+_BLOCK = 100
+
+
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running_sums(numbers: Column) -> Column:
+    """For each number of an array the sum up to it."""
+    blocks = _named(numbers, lambda n: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(n) - 1) / _BLOCK).cast("int")), lambda i: F.slice(n, i * _BLOCK + 1, F.lit(_BLOCK))))
+    add = lambda sums, n: F.concat(sums, F.array(F.element_at(sums, -1) + n))
+    start = F.struct(F.lit(0).alias("last"), F.array().cast("array<array<int>>").alias("sums"))
+    return F.aggregate(blocks, start, lambda state, block: _named(F.aggregate(block, F.array(state["last"]), add), lambda sums: F.struct(
+        F.element_at(sums, -1).alias("last"), F.concat(state["sums"], F.array(F.slice(sums, F.lit(2), F.lit(_BLOCK)))).alias("sums"))), lambda state: F.flatten(state["sums"]))
+
+
 def _found(text: Column, pattern: str, kind: int) -> Column:
     """Leftmost matches that don't overlap, with their positions: the text between matches gives the offsets."""
-    parts = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + part["gap"]
-        end = start + F.length(part["value"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), part["value"].alias("value"))
-        spans = F.when(part["value"].isNull(), state["spans"]).otherwise(F.array_append(state["spans"], span))
-        return F.struct(F.coalesce(end, start).alias("at"), spans.alias("spans"))
+    def spans(values: Column) -> Column:
+        ends = _running_sums(F.zip_with(F.split(text, pattern, -1), values, lambda gap, value: F.length(gap) + F.coalesce(F.length(value), F.lit(0))))
+        return _named(ends, lambda end: F.transform(values, lambda value, i: F.struct(
+            (F.get(end, i) - F.length(value)).alias("start"), F.lit(kind).alias("kind"), F.get(end, i).alias("end"), value.alias("value"))))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
-    return F.aggregate(parts, start, step, lambda s: s["spans"])
+    return _named(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), spans)
 
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
+# For each kind in turn: a quick test of the text, the pattern, and what a match must fulfil.
+_BASE = (
+    ("@", EMAIL, lambda v: F.lit(True)),
+    (r"[0-9]\.[0-9]", IP, lambda v: v.rlike(rf"^{UP_TO_255}(?:\.{UP_TO_255}){{3}}$")),
+    ("[0-9][ -]?[0-9]", CARD, lambda v: F.length(_digits(v)).between(14, 19) & F.call_function("luhn_check", _digits(v))),
+    (r"\+[0-9]", PHONE, lambda v: F.length(_digits(v)).between(10, 15)),
+)
+
+
 def base_spans(text: Column) -> Column:
     """Personal data found by pattern: start, kind (index in KINDS), end (exclusive) and value, in order."""
-    none = F.array().cast(f"array<{_SPAN}>")
-    email = F.when(F.contains(text, F.lit("@")), _found(text, EMAIL, 0)).otherwise(none)
-    ip = F.when(text.rlike(r"[0-9]\.[0-9]"), _found(text, IP, 1)).otherwise(none)
-    card = F.when(text.rlike("[0-9][ -]?[0-9]"), _found(text, CARD, 2)).otherwise(none)
-    phone = F.when(text.rlike(r"\+[0-9]"), _found(text, PHONE, 3)).otherwise(none)
-    ip = F.filter(ip, lambda s: s["value"].rlike(rf"^{UP_TO_255}(?:\.{UP_TO_255}){{3}}$"))
-    card = F.filter(card, lambda s: F.length(_digits(s["value"])).between(14, 19) & F.call_function("luhn_check", _digits(s["value"])))
-    phone = F.filter(phone, lambda s: F.length(_digits(s["value"])).between(10, 15))
-    return F.array_sort(F.concat(email, ip, card, phone))
-
-
-def _nearby_words(text: Column, spans: Column) -> Column:
-    """Whole words near each span that are no part of personal data: entity, term, start, end."""
-
-    def around(span: Column) -> Column:
-        low = F.greatest(span["start"] - NEAR, F.lit(0))
-        context = F.substring(text, low + 1, span["end"] - low + NEAR)
-        words = F.filter(_found(context, WORD, 4), lambda w: ((w["start"] > 0) | (low == 0)) & (w["end"] < F.length(context))
-                         | (w["end"] == F.length(context)) & (low + w["end"] == F.length(text)))
-        return F.transform(words, lambda w: F.struct(
-            F.concat_ws(":", span["kind"].cast("string"), F.lower(span["value"])).alias("entity"), F.lower(w["value"]).alias("term"),
-            (low + w["start"]).alias("start"), (low + w["end"]).alias("end")))
-
-    words = F.flatten(F.transform(spans, around))
-    clear = F.filter(words, lambda w: ~F.exists(spans, lambda s: (w["start"] < s["end"]) & (s["start"] < w["end"])))
-    return F.array_distinct(clear)
-
-
-def personal_data(docs: DataFrame, share: float = DISCLOSED_SHARE, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+
+    def of_kind(kind: int, test: str, pattern: str, valid: Callable[[Column], Column]) -> Column:
+        spans = F.filter(_found(text, pattern, kind), lambda s: valid(s["value"]))
+        return F.when(text.rlike(test), spans).otherwise(F.array().cast(f"array<{_SPAN}>"))
+
+    return F.array_sort(F.concat(*[of_kind(kind, *base) for kind, base in enumerate(_BASE)]))
+
+
+def _masked(text: Column) -> Column:
+    """``text`` with personal data replaced by as many blanks."""
+
+    def without(text: Column, test: str, pattern: str, valid: Callable[[Column], Column]) -> Column:
+        parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+        blank = lambda v: F.when(valid(v), F.repeat(F.lit(" "), F.length(v))).otherwise(v)
+        pieces = F.transform(parts, lambda p: F.concat(p["gap"], F.coalesce(blank(p["value"]), F.lit(""))))
+        return F.when(text.rlike(test), F.array_join(pieces, "")).otherwise(text)
+
+    return reduce(lambda rest, base: _named(rest, lambda t: without(t, *base)), _BASE, text)
+
+
+def personal_data(docs: DataFrame, share: float = DISCLOSED_SHARE) -> DataFrame:
     """Per row: doc_id, text_key, base (pattern spans) and terms (spans of disclosing words)."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = docs.select("doc_id", F.xxhash64(text).alias("text_key"), text.alias("text"), base_spans(text).alias("base"))
-    near = F.when(F.size("base") > 0, _nearby_words(F.col("text"), F.col("base")))
-    found = materialise(found.select("doc_id", "text_key", "base", near.alias("near")), "personal-data")
-    named = found.where(F.size("base") > 0)
-    disclosing = small_side(_disclosing(docs, named, share, min_documents), "disclosing-words")
-    words = named.select("doc_id", "text_key", F.explode("near").alias("w")).select("doc_id", "text_key", "w.*")
-    terms = words.join(disclosing, ["entity", "term"]).groupBy("doc_id", "text_key").agg(
-        F.collect_set(F.struct("start", F.lit(4).alias("kind"), "end")).alias("terms"))
-    terms = terms.select(F.col("doc_id").alias("of"), F.col("text_key").alias("of_key"), "terms")
-    same = found["doc_id"].eqNullSafe(terms["of"]) & (found["text_key"] == terms["of_key"])
-    return found.join(terms, same, "left").select("doc_id", "text_key", "base", F.array_sort(F.coalesce(
-        "terms", F.array().cast("array<struct<start:int,kind:int,end:int>>"))).alias("terms"))
-
-
-def _disclosing(docs: DataFrame, named: DataFrame, share: float, min_documents: int) -> DataFrame:
-    """Pairs of entity and term in which the term discloses at least ``share`` of the entity."""
-    pairs = F.array_distinct(F.transform("near", lambda w: F.struct(w["entity"].alias("entity"), w["term"].alias("term"))))
-    together = named.select(F.explode(pairs).alias("p")).groupBy("p.entity", "p.term").agg(F.count(F.lit(1)).alias("c"))
-    together = materialise(together.where(F.col("c") >= min_documents), "entity-terms")
+    found = docs.select("doc_id", F.xxhash64(text).alias("text_key"), base_spans(text).alias("base"), _masked(text).alias("masked"))
+    found = materialise(found.withColumn("row", F.monotonically_increasing_id()), "personal-data")
+    disclosing = small_side(_disclosing(found, share), "disclosing-words")
+    # Which words of a text disclose is known by their number; their places are only worked out for texts that have some.
+    words = found.select("row", F.posexplode(F.regexp_extract_all("masked", F.lit(WORD), F.lit(0))).alias("nth", "word"))
+    words = words.select("row", "nth", F.lower("word").alias("term")).join(disclosing, "term", "left_semi")
+    hits = materialise(words.groupBy("row").agg(F.array_sort(F.collect_list("nth")).alias("nth")), "disclosing-places")
+    place = lambda w: F.struct(w["start"].alias("start"), w["kind"].alias("kind"), w["end"].alias("end"))
+    terms = _named(_found(F.col("masked"), WORD, 4), lambda all_: F.transform("nth", lambda i: place(F.get(all_, i))))
+    none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
+    return found.join(hits, "row", "left").select("doc_id", "text_key", "base", F.when(F.col("nth").isNotNull(), terms).otherwise(none).alias("terms"))
+
+
+def _disclosing(found: DataFrame, share: float) -> DataFrame:
+    """Words that disclose at least ``share`` of an entity."""
+    total = float(found.count())
     entities = F.array_distinct(F.transform("base", lambda s: F.concat_ws(":", s["kind"].cast("string"), F.lower(s["value"]))))
-    naming = named.select(F.explode(entities).alias("entity")).groupBy("entity").agg(F.count(F.lit(1)).alias("n"))
-    wanted = small_side(together.select("term").distinct(), "entity-words")
-    words = F.array_distinct(F.regexp_extract_all(F.lower(F.col("text")), F.lit(WORD), F.lit(0)))
-    holding = docs.select(F.explode(words).alias("term")).join(wanted, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("m"))
-    total = docs.count()
-    bits = F.ln(F.col("c") * F.lit(float(total)) / (F.col("n") * F.col("m")))
-    return together.join(naming, "entity").join(holding, "term").where(bits >= share * F.ln(F.lit(float(total)) / F.col("n"))) \
-        .where(F.col("n") < total).select("entity", "term")
+    named = found.where(F.size("base") > 0)
+    naming = materialise(named.select("row", F.explode(entities).alias("entity")), "entities")
+    # Two hashes of its rows stand for the documents that name an entity.
+    same = naming.groupBy("entity").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("row")).alias("a"), F.bit_xor(F.xxhash64(F.lit("b"), "row")).alias("b"))
+    groups = naming.join(same.where(F.col("n") < total), "entity").groupBy("row").agg(F.collect_set(F.struct("a", "b", "n")).alias("groups"))
+
+    words = F.array_distinct(F.transform(F.regexp_extract_all("masked", F.lit(WORD), F.lit(0)), F.lower))
+    holding = found.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("m"))
+    # c / m must reach this, and c is n at most, so frequent words need no counting.
+    least = F.pow(F.col("n") / total, F.lit(1 - share)) * (1 - 1e-12)
+    rare = named.select("row", "masked").join(groups, "row").select("groups", F.explode(words).alias("term")).join(small_side(holding, "word-documents"), "term")
+    pairs = rare.select("term", "m", F.explode("groups").alias("g")).select("term", "m", "g.*").where(F.col("n") >= least * F.col("m"))
+    return pairs.groupBy("term", "m", "a", "b", "n").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= least * F.col("m")).select("term").distinct()
 
 
 def _written(spans: Column) -> Column:
@@ -140,11 +161,11 @@ def personal_data_report(spark: SparkSession, tables: str) -> DataFrame:
                         _written(F.array_sort(F.concat(base, "terms"))).alias("spans"), F.size("terms").cast("long").alias("n_terms"))
 
 
-def sanitised(docs: DataFrame) -> DataFrame:
+def sanitised(docs: DataFrame, share: float = DISCLOSED_SHARE) -> DataFrame:
     """``docs`` with personal data and disclosing words replaced by their kind in brackets, such as [EMAIL]."""
-    found = personal_data(docs).select(F.col("doc_id").alias("of"), F.col("text_key").alias("of_key"), F.array_sort(F.concat(
-        F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))), "terms")).alias("spans"))
-    found = found.dropDuplicates(["of", "of_key"])
+    found = personal_data(docs, share).select(F.col("doc_id").alias("_of"), F.col("text_key").alias("_key"), F.array_sort(F.concat(
+        F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))), "terms")).alias("_spans"))
+    found = found.dropDuplicates(["_of", "_key"])
     labels = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
     text = docs["text"]
 
@@ -154,7 +175,7 @@ def sanitised(docs: DataFrame) -> DataFrame:
         return F.when(s["start"] < state["at"], F.struct(F.greatest(state["at"], s["end"]).alias("at"), state["out"].alias("out"))) \
             .otherwise(F.struct(s["end"].alias("at"), after.alias("out")))
 
-    clean = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
+    clean = F.aggregate(found["_spans"], F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
                         lambda s: F.concat(s["out"], F.substr(text, s["at"] + 1)))
-    same = docs["doc_id"].eqNullSafe(found["of"]) & (F.xxhash64(F.coalesce(text, F.lit(""))) == found["of_key"])
+    same = docs["doc_id"].eqNullSafe(found["_of"]) & (F.xxhash64(F.coalesce(text, F.lit(""))) == found["_key"])
     return docs.join(found, same, "left").select(*[clean.alias("text") if c == "text" else docs[c] for c in docs.columns])
