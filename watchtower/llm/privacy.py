@@ -116,14 +116,11 @@ def personal_data(docs: DataFrame, share: float = DISCLOSED_SHARE) -> DataFrame:
     found = docs.select("doc_id", F.xxhash64(text).alias("text_key"), base_spans(text).alias("base"), _masked(text).alias("masked"))
     found = materialise(found.withColumn("row", F.monotonically_increasing_id()), "personal-data")
     disclosing = small_side(_disclosing(found, share), "disclosing-words")
-    # Which words of a text disclose is known by their number; their places are only worked out for texts that have some.
-    words = found.select("row", F.posexplode(F.regexp_extract_all("masked", F.lit(WORD), F.lit(0))).alias("nth", "word"))
-    words = words.select("row", "nth", F.lower("word").alias("term")).join(disclosing, "term", "left_semi")
-    hits = materialise(words.groupBy("row").agg(F.array_sort(F.collect_list("nth")).alias("nth")), "disclosing-places")
-    place = lambda w: F.struct(w["start"].alias("start"), w["kind"].alias("kind"), w["end"].alias("end"))
-    terms = _named(_found(F.col("masked"), WORD, 4), lambda all_: F.transform("nth", lambda i: place(F.get(all_, i))))
+    # Words carry their places, so that no text has to move to where its disclosing words are known.
+    words = found.select("row", F.explode_outer(_found(F.col("masked"), WORD, 4)).alias("w")).select("row", "w.start", "w.kind", "w.end", F.lower("w.value").alias("term"))
+    terms = words.join(disclosing, "term", "left_semi").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("terms"))
     none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
-    return found.join(hits, "row", "left").select("doc_id", "text_key", "base", F.when(F.col("nth").isNotNull(), terms).otherwise(none).alias("terms"))
+    return found.select("doc_id", "text_key", "base", "row").join(terms, "row", "left").select("doc_id", "text_key", "base", F.coalesce("terms", none).alias("terms"))
 
 
 def _disclosing(found: DataFrame, share: float) -> DataFrame:
