@@ -158,6 +158,15 @@ def test_personal_data_positions(spark):
     assert all(spans[i] == [] for i in range(4, 8))
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    """Made-up addresses and numbers."""
+    texts = ["a@corp.example b@corp.example 10.0.0.1", "4111 1111 1111 1111", "+1 (202) 555-0143, 10.0.0.1", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    report = privacy.personal_data_report(spark, str(tmp_path))
+    counts = {r[0]: tuple(r[1:]) for r in report.select("doc_id", "n_email", "n_ip", "n_card", "n_phone").collect()}
+    assert counts == {0: (2, 1, 0, 0), 1: (0, 0, 1, 0), 2: (0, 1, 0, 1), 3: (0, 0, 0, 0)}
+
+
 def test_words_that_give_a_person_away(spark):
     """Made-up people: one name only occurs beside one address."""
     rows = [f"write to zorblax at z@corp.example about {w}" for w in ("tea", "rice", "milk", "salt")] + ["write to somebody at noon about tea"] * 30

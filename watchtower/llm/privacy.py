@@ -153,7 +153,8 @@ def personal_data_report(spark: SparkSession, tables: str) -> DataFrame:
     found = personal_data(spark.read.parquet(f"{tables}/documents.parquet"))
     place = lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
     base = F.transform("base", place)
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)]
+    number = lambda k: F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long")
+    counts = [number(k).alias(f"n_{KINDS[k]}") for k in range(4)]
     return found.select("doc_id", *counts, F.sha2(_written(base), 256).alias("base_sha256"),
                         _written(F.array_sort(F.concat(base, "terms"))).alias("spans"), F.size("terms").cast("long").alias("n_terms"))
 
