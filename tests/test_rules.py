@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck, spark_rows
 from watchtower.plans import reference_sql, rules
@@ -106,3 +107,14 @@ def test_bad_rules_are_reported_and_null_keys_kept_apart(spark):
     kept = rules._dedup_matches(events, [make("d", "deduplicate", {"by": ["event_type", "dst_ip4"], "interval_s": 3600})], problems)
     assert none is None and late is None and [p[0] for p in problems] == ["t", "f"]
     assert sorted(r.a_offset for r in kept.collect()) == [0, 1]
+
+
+def test_rules_that_share_a_predicate_share_its_place_in_the_plan(spark):
+    """Made-up rules: the plan must not grow with the number of rule versions."""
+    events = spark.createDataFrame([(1, "aws", "a", "deny")], "ingest_offset long, data_source string, src_ip4 string, action string")
+    events = events.withColumn("ts", F.timestamp_seconds(F.lit(5)))
+    params = {"by": ["src_ip4"], "where": "action = 'deny'", "window_s": 60, "min_count": 1}
+    versions = [rules.RuleVersion(f"r{i}", 1, "threshold", ["aws"], "out", params, [(0, None, True)]) for i in range(30)]
+    size = lambda some: len(rules._threshold_matches(events, some, [])._jdf.queryExecution().analyzed().toString())
+    assert size(versions) < 1.1 * size(versions[:1])
+    assert rules._threshold_matches(events, versions, []).count() == 30
