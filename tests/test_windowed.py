@@ -73,3 +73,9 @@ def test_bytes_out_percentiles_rank_error(spark, request, where):
             assert ranks, (k, q, v)
             target = math.ceil(q * n)
             assert min(abs(r - target) for r in ranks) <= 0.01 * n, (k, q)
+
+
+def test_port_sketches_only_take_the_space_they_need(spark, sf001):
+    """Every group of a hash aggregate holds all registers of its estimate from its first row on."""
+    plan = windowed.approx_distinct_ports(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    assert "hll_sketch" in plan and "hyperloglogplusplus" not in plan and "approx_count_distinct" not in plan
