@@ -56,9 +56,9 @@ def brute_force_detection(spark: SparkSession, tables: str) -> DataFrame:
 
 def port_scan_detection(spark: SparkSession, tables: str) -> DataFrame:
     """A source touching 25 or more distinct ports on one host within 60 s, at most one alert per source per hour."""
-    ev = accepted_events(spark, tables, where=nonempty(F.col("src_ip4")) & nonempty(F.col("dst_ip4"))).select(
-        "ingest_offset", "ts", "src_ip4", "dst_ip4", "dst_port"
-    )
+    # Nearly all events have both addresses: one shuffle of these columns moves less than looking the first deliveries up.
+    ev = accepted_events(spark, tables).select("ingest_offset", "ts", "src_ip4", "dst_ip4", "dst_port")
+    ev = ev.where(nonempty(F.col("src_ip4")) & nonempty(F.col("dst_ip4")))
     counted = sliding_distinct(ev, ["src_ip4", "dst_ip4"], 60, "dst_port", "n_ports")
     candidates = counted.where(F.col("n_ports") >= 25)
     kept = keep_after_interval(candidates, ["src_ip4"], 3600)
