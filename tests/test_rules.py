@@ -118,3 +118,18 @@ def test_rules_that_share_a_predicate_share_its_place_in_the_plan(spark):
     size = lambda some: len(rules._threshold_matches(events, some, [])._jdf.queryExecution().analyzed().toString())
     assert size(versions) < 1.1 * size(versions[:1])
     assert rules._threshold_matches(events, versions, []).count() == 30
+
+
+def test_events_are_tested_once_for_all_kinds_of_rules(spark, monkeypatch):
+    """Made-up rules of three kinds: events are written once with what all of them test, and neighbours are found without a join."""
+    events = spark.sql("SELECT id AS ingest_offset, id AS event_id, timestamp_seconds(1700000000 + id) AS ts, 'aws' AS data_source, "
+                       "if(id % 2 = 0, 'a', 'b') AS event_type FROM range(6)")
+    steps = {"by": [], "steps": [{"where": "event_type = 'a'"}, {"where": "event_type = 'b'"}], "within_s": 9}
+    kinds = {"sequence": steps, "followed_by": steps, "deduplicate": {"by": ["event_type"], "interval_s": 60}}
+    versions = [rules.RuleVersion(k, 1, k, ["aws"], "out", p, [(0, None, True)]) for k, p in kinds.items()]
+    names = []
+    monkeypatch.setattr(rules, "written", lambda rows, name: names.append(name) or rows)
+    found = dict(zip(kinds, rules.matches_by_kind(events, versions, list(kinds), [])))
+    assert {k: sorted(r.a_offset for r in m.collect()) for k, m in found.items()} == {"sequence": [0, 2, 4], "followed_by": [0, 2, 4], "deduplicate": [0, 1]}
+    assert names == ["tested-events"]
+    assert found["sequence"]._jdf.queryExecution().optimizedPlan().toString().count("Join") <= 2  # with the table of rule versions
