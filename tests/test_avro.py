@@ -33,3 +33,13 @@ def test_decode_rejects_garbage(spark):
     out = ingest.decode_avro_events(df)
     assert [r.ingest_offset for r in out.collect()] == [1]
     assert len(EVENT_RECORD) == 14
+
+
+def test_payloads_are_decoded_once(spark, tmp_path):
+    """A made-up broken payload is rejected as it came, and reading the result decodes nothing again."""
+    good = encode_record([1, "5", "aws", "10.0.0.1", "", "", "", "x", 0, 1, 2, 7, 30.5, True])
+    payloads = spark.createDataFrame([(1, bytearray(good)), (2, bytearray(b"\xff"))], "ingest_offset long, value binary")
+    decoded = ingest.decode_avro_events(payloads, rejects=str(tmp_path / "rejects"))
+    assert [r.ingest_offset for r in decoded.collect()] == [1]
+    assert [(r.ingest_offset, bytes(r.value)) for r in spark.read.parquet(str(tmp_path / "rejects")).collect()] == [(2, b"\xff")]
+    assert "Python" not in decoded._jdf.queryExecution().sparkPlan().toString()

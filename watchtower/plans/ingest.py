@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchtower.session import scratch_path
+from watchtower.session import scratch_path, written
 from watchtower.sources import sinks
 from watchtower.sources.avro import decode_payload, encode_events
 from watchtower.sources.ingest import (
@@ -88,9 +88,9 @@ def decode_avro_events(payloads: DataFrame, rejects: str | None = None) -> DataF
     """
     decoded = payloads.select("ingest_offset", "value", decode_payload(F.col("value")).alias("e"))
     if rejects:
-        sinks.append(
-            decoded.where(F.col("e.decode_error").isNotNull()).select("ingest_offset", "value", F.col("e.decode_error").alias("reason")),
-            rejects,
-        )
+        error = F.col("e.decode_error")
+        # Both results read the decoded payloads, which are costly to decode; only rejected ones are kept as they came.
+        decoded = written(decoded.withColumn("value", F.when(error.isNotNull(), F.col("value"))), "decoded-payloads")
+        sinks.append(decoded.where(error.isNotNull()).select("ingest_offset", "value", error.alias("reason")), rejects)
     good = decoded.where(F.col("e.decode_error").isNull())
     return good.select("ingest_offset", *[F.col(f"e.{n}").alias(n) for n, _ in EVENT_BODY_FIELDS])
