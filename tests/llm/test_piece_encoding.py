@@ -3,6 +3,8 @@
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -58,3 +60,12 @@ def test_forgetting_words_changes_nothing(vocabulary, texts, monkeypatch):
 def test_empty_table(spark, vocabulary):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert piece_encoding.decoded(piece_encoding.encoded(none, vocabulary), vocabulary).count() == 0
+
+
+def test_ids_are_copied_by_the_word(vocabulary):
+    """Ids come as 32-bit numbers, ready for a column, and are read back from one."""
+    encoder = piece_encoding.Encoder(vocabulary)
+    texts = ["two words", None, "", "ü\U0001f600 words  two"]
+    packed = encoder.packed(texts)
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in packed] == encoder.encode(texts)
+    assert [vocabulary.decode(pa.array(np.frombuffer(ids, np.int32))) for ids in packed] == [t or "" for t in texts]

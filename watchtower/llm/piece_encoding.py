@@ -21,11 +21,13 @@ from __future__ import annotations
 import codecs
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,6 +80,7 @@ class Vocabulary:
                 self.written[i] = name.replace(SPACE, " ").encode()
         if not self.bytes.all():
             raise ValueError("only models with a piece for every byte are supported")
+        self.texts = pa.array(self.written, pa.large_binary())
         self.spaced = {i for name, i in pieces.items() if name.startswith(SPACE)}
         self.size, self.width = size, size + _CHARACTERS
         self.symbols = np.arange(size, self.width, dtype=np.int64)
@@ -143,10 +146,12 @@ class Vocabulary:
             return [tuple(chain.from_iterable(self._spelled(s) for s in flat[a:b])) for a, b in zip(bounds, bounds[1:])]
         return [tuple(flat[a:b]) for a, b in zip(bounds, bounds[1:])]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: list[int] | pa.Array) -> str:
         """The text of ``ids`` without the space that encoding puts before a text."""
-        text = b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "watchtower-bytes")
-        head = next((i for i in ids if self.written[i]), None)
+        ids = ids if isinstance(ids, pa.Array) else pa.array(ids, pa.int32())
+        pieces = pa.LargeListArray.from_arrays(pa.array([0, len(ids)], pa.int64()), self.texts.take(ids))
+        text = pc.binary_join(pieces, pa.scalar(b"", pa.large_binary()))[0].as_py().decode("utf-8", "watchtower-bytes")
+        head = next((i for i in (value.as_py() for value in ids) if self.written[i]), None)
         return text[1:] if head in self.spaced else text
 
     def _spelled(self, symbol: int) -> Iterable[int]:
@@ -206,15 +211,20 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
         self.words = re.compile(vocabulary.words)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
+        self.end = array("i", [vocabulary.end]).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[list[int]]:
         """The ids of every text, the end id last."""
+        return [array("i", ids).tolist() for ids in self.packed(texts)]
+
+    def packed(self, texts: list[str | None]) -> list[bytes]:
+        """As ``encode``, with the ids of a text as 32-bit numbers in a row: they are copied by the word, not one by one."""
         split = [self.words.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
         fresh = [w for w in set(chain.from_iterable(split)) if w not in self.known]
         if fresh:
-            self.known.update(zip(fresh, self.vocabulary.encode_words(fresh), strict=True))
-        found = [[*chain.from_iterable(map(self.known.__getitem__, words)), self.vocabulary.end] for words in split]
+            self.known.update(zip(fresh, (array("i", ids).tobytes() for ids in self.vocabulary.encode_words(fresh)), strict=True))
+        found = [b"".join(map(self.known.__getitem__, words)) + self.end for words in split]
         if len(self.known) > REMEMBERED:
             self.known = {}
         for word in fresh:
@@ -245,7 +255,9 @@ def encoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for batch in batches:
             at = 0
             for group in _groups(batch["text"].to_pylist()):
-                ids = pa.array(encoder.encode(group), pa.list_(pa.int32()))
+                found = encoder.packed(group)
+                ends = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, len(group)), ids], names=["doc_id", "ids"])
                 at += len(group)
 
@@ -259,8 +271,7 @@ def decoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # One row's ids at a time become Python numbers, which take ten times their room.
-            texts = pa.array([sent.value.decode(ids.values.to_pylist() if ids.is_valid else []) for ids in batch["ids"]], pa.string())
+            texts = pa.array([sent.value.decode(ids.values if ids.is_valid else []) for ids in batch["ids"]], pa.string())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], texts], names=["doc_id", "ids", "text"])
 
     rows = rows.select("doc_id", "ids")
