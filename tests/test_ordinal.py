@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from watchtower.operators import ordinal
 from watchtower.operators.ordinal import first_later, running
 
 
@@ -28,3 +29,13 @@ def test_ordinary_keys_need_no_totals(events):
     pairs.collect()
     final = pairs._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "Final Plan" in final and "SortAggregate" not in final
+
+
+def test_ordinary_keys_are_not_shuffled_to_be_counted(spark, monkeypatch):
+    """Only keys with a frequent hash are counted themselves; null is a key like any other."""
+    written = []
+    monkeypatch.setattr(ordinal, "written", lambda rows, name: written.append(name) or rows)
+    rows = spark.range(3000).selectExpr("IF(id < 1000, NULL, IF(id < 1500, 'often', CAST(id AS string))) AS k", "1 AS v")
+    assert ordinal.frequent_keys(rows, ["k", "v"], 1000, "n") is None and not written
+    found = ordinal.frequent_keys(rows, ["k", "v"], 499, "n")
+    assert {(r.k, r.v, r.n) for r in found.collect()} == {(None, 1, 1000), ("often", 1, 500)} and written

@@ -133,3 +133,26 @@ def test_events_are_tested_once_for_all_kinds_of_rules(spark, monkeypatch):
     assert {k: sorted(r.a_offset for r in m.collect()) for k, m in found.items()} == {"sequence": [0, 2, 4], "followed_by": [0, 2, 4], "deduplicate": [0, 1]}
     assert names == ["tested-events"]
     assert found["sequence"]._jdf.queryExecution().optimizedPlan().toString().count("Join") <= 2  # with the table of rule versions
+
+
+def _made_up_rule(kind, **params):
+    return rules.RuleVersion("r", 1, kind, ["aws"], "o", params, [(0, None, True)])
+
+
+def test_rules_that_demand_a_value_do_not_shuffle_events(spark):
+    """Made-up events: every task gets the rules instead."""
+    events = spark.sql("SELECT id AS ingest_offset, id AS event_id, timestamp_seconds(id) AS ts, 'aws' AS data_source, CAST(id % 3 AS string) AS event_type FROM range(9)")
+    found = rules._filter_matches(events, [_made_up_rule("filter", where="event_type = '1'")], [])
+    assert sorted(r.ingest_offset for r in found.collect()) == [1, 4, 7]
+    assert "SortMergeJoin" not in found._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_state_holds_what_rules_can_still_look_back_to(spark, tmp_path):
+    """Made-up events 0, 900 and 1000 s after the start; the rule looks back 100 s."""
+    events = spark.sql("SELECT s AS ingest_offset, timestamp_seconds(s) AS ts, 'aws' AS data_source, 'h' AS host FROM VALUES (0L), (900L), (1000L) AS t(s)")
+    rule = _made_up_rule("followed_by", by=["host"], within_s=100, steps=[{"where": "ingest_offset < 1000"}, {"where": "ingest_offset >= 1000"}])
+    due = rules.Due(-1, 1_000_000_000, f"{tmp_path}/state", 0)
+    found = rules.version_matches(events, [rule], ("followed_by",), f"{tmp_path}/problems", due)
+    assert [(r.a_offset, r.b_offset) for r in found.collect()] == [(900, 1000)]
+    kept = spark.read.parquet(f"{tmp_path}/state/followed_by-2/batch_id=0")
+    assert sorted(r.ingest_offset for r in kept.collect()) == [900, 1000]
